@@ -190,15 +190,14 @@ orders AS (
 CREATION_OUTCOMES_SQL = ORDERS_PARSED_SQL + r""",
 cr AS (SELECT * FROM orders WHERE status = '1'),
 firstpay AS (
-  SELECT c.topic_partition AS cp, c.msg_offset AS co,
-         arg_min(p.event_time, (p.event_time, p.topic_partition, p.msg_offset)) AS paid_time,
-         arg_min(p.price, (p.event_time, p.topic_partition, p.msg_offset)) AS pay_price,
-         arg_min(p.topic_partition, (p.event_time, p.topic_partition, p.msg_offset)) AS pp,
-         arg_min(p.msg_offset, (p.event_time, p.topic_partition, p.msg_offset)) AS po
-  FROM cr c JOIN orders p ON p.order_id = c.order_id AND p.status = '2'
-   AND (p.event_time, p.topic_partition, p.msg_offset)
-       > (c.event_time, c.topic_partition, c.msg_offset)
-  GROUP BY 1, 2),
+  SELECT cp, co, b.t AS paid_time, b.pr AS pay_price, b.p AS pp, b.o AS po
+  FROM (SELECT c.topic_partition AS cp, c.msg_offset AS co,
+               arg_min({'t': p.event_time, 'pr': p.price, 'p': p.topic_partition,
+                        'o': p.msg_offset}, (p.event_time, p.topic_partition, p.msg_offset)) AS b
+        FROM cr c JOIN orders p ON p.order_id = c.order_id AND p.status = '2'
+         AND (p.event_time, p.topic_partition, p.msg_offset)
+             > (c.event_time, c.topic_partition, c.msg_offset)
+        GROUP BY 1, 2)),
 outcome AS (
   SELECT c.*, f.paid_time, f.pay_price, f.pp, f.po,
          coalesce(epoch_us(f.paid_time) - epoch_us(c.event_time) < 900000000, false) AS matched

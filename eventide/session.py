@@ -7,7 +7,6 @@ cluster names in ``spark.checkpoint.dir``; each run takes a fresh sub-folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,12 +44,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` below the shared folder."""
+    """A new folder path for one run of ``job`` below the shared folder.
+
+    The folder is not created; the first writer creates it.
+    """
     base = shared_dir(spark)
-    path = f"{base}/eventide/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{base}/eventide/{job}/{uuid.uuid4().hex}"
 
 
 def local_session(app: str = "eventide", cores: str = "*", shuffle_partitions: int = 8,
@@ -59,6 +58,7 @@ def local_session(app: str = "eventide", cores: str = "*", shuffle_partitions: i
     builder = (
         SparkSession.builder.master(f"local[{cores}]").appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
