@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parse import utc_day
-from eventide.functions.records import ARRIVAL_ORDER, TOPIC_KEY, parse_orders
+from eventide.functions.records import ARRIVAL_ORDER, parse_orders
 from eventide.operators import patterns, scans
 from eventide.operators.relational import earliest_by, latest_by
-from eventide.session import use_utc
+from eventide.session import run_dir, use_utc
+from eventide.sinks import stores
 from eventide.sources.tables import distinct_messages, read_table
 
 PAY_WITHIN_SECONDS = 900
@@ -142,6 +143,40 @@ def latest_status(order_lines: DataFrame) -> DataFrame:
         F.col("order_id").alias("key"), F.col("status").alias("value"))
 
 
+def status_kv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the latest status of every order in a key-value store (``SET order status``
+    in arrival order); replaying the same messages leaves the store unchanged.
+    Returns the store's pairs."""
+    o = parsed_orders(read_table(spark, data_dir, "order_lines"))
+    pairs = o.select(F.col("order_id").alias("key"), F.col("status").alias("value"),
+                     F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).alias("arrival"))
+    return stores.kv_upsert(pairs, run_dir(spark, "order_status_kv_upsert"), "key", "value",
+                            ["arrival"])
+
+
+def alert_messages_of(order_lines: DataFrame) -> DataFrame:
+    """Timeouts as message values ``order_id,created_time,timeout_time``."""
+    fmt = "yyyy-MM-dd HH:mm:ss.SSS"
+    t = payment_timeouts_of(order_lines)
+    return t.select(F.concat_ws(",", "order_id", F.date_format("created_time", fmt),
+                                F.date_format("timeout_time", fmt)).alias("value"))
+
+
+def alerts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish unpaid-order timeouts as text messages to an output topic.
+
+    Without a configured broker the topic is a landing folder of message files.
+    Returns the published values, each timeout once.
+    """
+    use_utc(spark)
+    values = alert_messages_of(read_table(spark, data_dir, "order_lines"))
+    out = run_dir(spark, "order_alerts_to_topic")
+    values.write.mode("errorifexists").parquet(f"{out}/values")
+    saved = spark.read.parquet(f"{out}/values")
+    stores.publish_to_folder(saved, f"{out}/topic")
+    return saved
+
+
 def lines_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per distinct payload text: the earliest arrival of it."""
     lines = read_table(spark, data_dir, "order_lines")
@@ -260,3 +295,9 @@ SELECT a.topic_partition, a.missing_offset FROM allo a
 WHERE NOT EXISTS (SELECT 1 FROM order_lines o WHERE o.topic_partition = a.topic_partition
                   AND o.msg_offset = a.missing_offset)
 """
+
+ALERT_MESSAGES_SQL = CREATION_OUTCOMES_SQL + """
+SELECT order_id || ',' || strftime(event_time, '%Y-%m-%d %H:%M:%S.%g') || ','
+       || strftime(event_time + INTERVAL 15 MINUTE, '%Y-%m-%d %H:%M:%S.%g') AS value
+FROM outcome WHERE NOT matched
+"""

@@ -71,3 +71,31 @@ def local_session(app: str = "eventide", cores: str = "*", shuffle_partitions: i
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Jobs that run Python on executors (per-partition writers, stateful stream
+    processors) call this. It zips the package once per session into the shared
+    folder and adds it with ``addPyFile``; installing the package on the executors
+    makes it unnecessary.
+    """
+    import os
+    import zipfile
+
+    flag = "spark.eventide.packageShipped"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = run_dir(spark, "package").removeprefix("file:")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "eventide.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(flag, "true")
