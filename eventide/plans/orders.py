@@ -36,8 +36,13 @@ def creations(order_lines: DataFrame) -> DataFrame:
 def match_creations(order_lines: DataFrame, within_seconds: float = PAY_WITHIN_SECONDS
                     ) -> DataFrame:
     """Every creation with ``matched`` and the struct ``pay`` of its payment."""
-    orders = parsed_orders(order_lines).select(
-        "order_id", "status", "event_time", "price", *TIES)
+    return match_parsed(parsed_orders(order_lines), within_seconds)
+
+
+def match_parsed(parsed: DataFrame, within_seconds: float = PAY_WITHIN_SECONDS
+                 ) -> DataFrame:
+    """``match_creations`` over already parsed, valid order events."""
+    orders = parsed.select("order_id", "status", "event_time", "price", *TIES)
     starts = orders.where(F.col("status") == "1")
     ends = orders.where(F.col("status") == "2")
     return patterns.followed_by(starts, ends, ["order_id"], "event_time", TIES,

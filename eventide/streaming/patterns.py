@@ -1,0 +1,166 @@
+"""Event patterns on a stream with a shared event-time watermark.
+
+A parsed row is late when its event time is more than ``delay`` behind the largest
+event time of the rows that arrived before it; late rows are ignored. After each
+micro-batch the watermark ``W`` is the largest event time so far less the delay;
+every row still to come has an event time of at least ``W``.
+
+Per micro-batch the step
+
+1. drops replayed messages (offsets at or below the last offset taken from their
+   partition) and late rows, with the watermark of each row computed from the
+   rows before it in arrival order (a bucketed scan, as in batch);
+2. runs the batch pattern over the new rows plus the rows kept from earlier
+   batches (only rows within the pattern's horizon of ``W`` are kept);
+3. emits each result once, in the batch where its ``final time`` first falls
+   behind ``W``: from then on no row that could change it can arrive.
+
+When a finite input is exhausted, :meth:`PatternStream.finish` emits what is still
+pending, as the end of the input closes every pattern. All writes are once per
+batch id (see :mod:`eventide.streaming.runner`), so restarts neither lose nor
+repeat results.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventide.functions.records import ARRIVAL_ORDER, TOPIC_KEY
+from eventide.operators.lateness import arrival_watermark
+from eventide.streaming import runner
+
+FINAL_TIME = "_final_time"
+ROUTE = "_route"
+
+
+@dataclass
+class PatternStream:
+    """A pattern job on a stream of topic messages.
+
+    ``parse`` turns raw messages into valid parsed rows holding ``event_col``,
+    the topic key and ``broker_ts``; ``compute`` turns the kept rows into results
+    with ``_final_time`` and ``_route``; ``outputs`` maps each route to its columns.
+    """
+
+    parse: Callable[[DataFrame], DataFrame]
+    event_col: str
+    delay_seconds: float
+    horizon_seconds: float
+    row_cols: Sequence[str]
+    compute: Callable[[DataFrame], DataFrame]
+    outputs: dict[str, str]
+    base: str
+    keep_filter: Callable[[DataFrame], DataFrame] | None = None
+
+    @property
+    def state_dir(self) -> str:
+        return f"{self.base}/state"
+
+    def output_dir(self, route: str) -> str:
+        return f"{self.base}/out/{route}"
+
+    def _load_state(self, spark: SparkSession, batch_id: int):
+        prev = runner.previous_batch(spark, f"{self.state_dir}/clock", batch_id)
+        if prev is None:
+            return None, None, None
+        clock = spark.read.parquet(runner.batch_path(f"{self.state_dir}/clock", prev))
+        max_us = clock.first()["max_event_us"]
+        offsets = spark.read.parquet(runner.batch_path(f"{self.state_dir}/offsets", prev))
+        rows = spark.read.parquet(runner.batch_path(f"{self.state_dir}/rows", prev))
+        return max_us, offsets, rows
+
+    def _threshold(self, max_us: int | None) -> int | None:
+        if max_us is None:
+            return None
+        return max_us - int(round(self.delay_seconds * 1_000_000))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        max_prev, offsets, kept = self._load_state(spark, batch_id)
+        parsed = self.parse(batch)
+        if offsets is not None:
+            parsed = (parsed.join(offsets.withColumnRenamed("max_offset", "_seen"),
+                                  "topic_partition", "left")
+                      .where(F.col("_seen").isNull() | (F.col("msg_offset") > F.col("_seen")))
+                      .drop("_seen"))
+        parsed = parsed.persist()
+        stamped = arrival_watermark(parsed, self.event_col, ARRIVAL_ORDER,
+                                    self.delay_seconds, name="_wm")
+        w_prev = self._threshold(max_prev)
+        wm = F.unix_micros("_wm")
+        if w_prev is not None:
+            wm = F.greatest(wm, F.lit(w_prev))
+        ev = F.unix_micros(self.event_col)
+        fresh = stamped.where(wm.isNull() | (ev >= wm)).select(*self.row_cols)
+        if self.keep_filter is not None:
+            fresh = self.keep_filter(fresh)
+        top = parsed.agg(F.max(ev).alias("m")).first()["m"]
+        max_new = max(x for x in (max_prev, top) if x is not None) if (
+            max_prev is not None or top is not None) else None
+        w_new = self._threshold(max_new)
+        rows = fresh if kept is None else kept.select(*self.row_cols).unionByName(fresh)
+        rows = rows.persist()
+        results = self.compute(rows)
+        ft = F.unix_micros(FINAL_TIME)
+        due = ft < F.lit(w_new) if w_new is not None else F.lit(False)
+        if w_prev is not None:
+            due = due & (ft >= F.lit(w_prev))
+        emitted = results.where(due).persist()
+        for route, cols in self.outputs.items():
+            runner.write_once(emitted.where(F.col(ROUTE) == route).selectExpr(
+                *_names(cols)), runner.batch_path(self.output_dir(route), batch_id))
+        horizon = int(round(self.horizon_seconds * 1_000_000))
+        keep = rows if w_new is None else rows.where(ev >= F.lit(w_new - horizon))
+        runner.write_once(keep, runner.batch_path(f"{self.state_dir}/rows", batch_id))
+        new_offsets = parsed.groupBy("topic_partition").agg(
+            F.max("msg_offset").alias("max_offset"))
+        if offsets is not None:
+            new_offsets = (offsets.unionByName(new_offsets).groupBy("topic_partition")
+                           .agg(F.max("max_offset").alias("max_offset")))
+        runner.write_once(new_offsets, runner.batch_path(f"{self.state_dir}/offsets", batch_id))
+        runner.write_once(spark.createDataFrame([(max_new,)], "max_event_us bigint"),
+                          runner.batch_path(f"{self.state_dir}/clock", batch_id))
+        for df in (emitted, rows, parsed):
+            df.unpersist()
+
+    def finish(self, spark: SparkSession) -> None:
+        """Emit every pending result: the input is complete, so all patterns close."""
+        done = runner.completed_batches(spark, f"{self.state_dir}/clock")
+        if not done:
+            return
+        last = done[-1]
+        max_us, _, rows = self._load_state(spark, last + 1)
+        results = self.compute(rows)
+        w = self._threshold(max_us)
+        pending = results if w is None else results.where(
+            F.unix_micros(FINAL_TIME) >= F.lit(w))
+        for route, cols in self.outputs.items():
+            runner.write_once(pending.where(F.col(ROUTE) == route).selectExpr(*_names(cols)),
+                              f"{self.output_dir(route)}/{runner.BATCH_PREFIX}end")
+
+    def result(self, spark: SparkSession, route: str) -> DataFrame:
+        """Everything emitted on ``route`` so far."""
+        cols = self.outputs[route]
+        return runner.read_outputs(spark, self.output_dir(route), cols).selectExpr(*_names(cols))
+
+
+def _names(schema: str) -> list[str]:
+    return [part.strip().split(" ")[0] for part in schema.split(",")]
+
+
+def run(spark: SparkSession, source: DataFrame, job: PatternStream,
+        finish: bool = True) -> None:
+    """Process everything that has landed in ``source``, then close pending patterns
+    when ``finish`` (a finite input)."""
+    q = runner.run_available(source, job.process, f"{job.base}/checkpoint")
+    q.awaitTermination()
+    if finish:
+        job.finish(spark)
+
+
+def key_cols() -> list[str]:
+    return list(TOPIC_KEY)

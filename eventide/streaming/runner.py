@@ -1,0 +1,111 @@
+"""Running micro-batch jobs with state carried between batches, exactly once.
+
+Each micro-batch is handed to a step that computes with the ordinary batch
+operators of this package over the batch plus the state the previous batch left.
+Everything a batch writes goes to folders named after its batch id and is written
+at most once: when Spark replays a batch after a restart, the folders that were
+completed are left as they are and only missing ones are written. Spark's own
+checkpoint records which batches are done, so together the output holds each
+result once across stops and restarts.
+
+State is read from the newest completed state folder of an earlier batch, so a
+batch id that produced no state (an empty batch) is skipped over.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from eventide.sinks.stores import path_exists
+from eventide.sources.tables import table_path
+
+BATCH_PREFIX = "batch="
+
+
+def topic_stream(spark: SparkSession, data_dir: str, table: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A topic table of the data folder read as a stream of landed files.
+
+    New files matching the table's file name are picked up as they land; with
+    ``max_files_per_trigger`` each micro-batch takes at most that many files.
+    """
+    schema = spark.read.parquet(table_path(data_dir, table)).schema
+    reader = (spark.readStream.schema(schema)
+              .option("pathGlobFilter", f"{table}.parquet"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(data_dir)
+
+
+def folder_stream(spark: SparkSession, folder: str, schema,
+                  max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Parquet files landing in ``folder`` read as a stream, oldest first."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
+def batch_path(base: str, batch_id: int | str) -> str:
+    return f"{base.rstrip('/')}/{BATCH_PREFIX}{batch_id}"
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a completed write is already there.
+
+    A folder left without its success marker by a failed attempt of this same
+    batch is replaced.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("overwrite").parquet(path)
+
+
+def completed_batches(spark: SparkSession, base: str) -> list[int]:
+    """Ids of the batches with a completed folder below ``base``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(base)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    ids = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith(BATCH_PREFIX) and name[len(BATCH_PREFIX):].isdigit():
+            if path_exists(spark, f"{base.rstrip('/')}/{name}/_SUCCESS"):
+                ids.append(int(name[len(BATCH_PREFIX):]))
+    return sorted(ids)
+
+
+def previous_batch(spark: SparkSession, base: str, batch_id: int) -> int | None:
+    """The newest completed batch id below ``batch_id``, or None."""
+    earlier = [i for i in completed_batches(spark, base) if i < batch_id]
+    return earlier[-1] if earlier else None
+
+
+def run_available(source: DataFrame, on_batch: Callable[[DataFrame, int], None],
+                  checkpoint: str, available_now: bool = True,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Start ``source`` through ``on_batch`` with a checkpoint.
+
+    With ``available_now`` the query processes what has landed and stops (use
+    ``awaitTermination``); otherwise it runs on a processing-time trigger.
+    """
+    writer = source.writeStream.foreachBatch(on_batch).option("checkpointLocation",
+                                                              checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def read_outputs(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    """All completed batch outputs below ``base`` as one table (empty when none)."""
+    if not completed_batches(spark, base) and not path_exists(spark, f"{base}/{BATCH_PREFIX}end"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(base)
