@@ -53,12 +53,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def local_session(app: str = "eventide", cores: str = "*", shuffle_partitions: int = 8,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None, memory: str = "12g") -> SparkSession:
     """A local session configured the way the jobs expect (tests and examples)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]").appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
