@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.records import parse_members
-from eventide.operators import scans
+from eventide.operators.changelog import retract_log
 from eventide.session import run_dir
 from eventide.sinks import stores
 from eventide.sinks.files import write_delimited
@@ -89,19 +89,7 @@ def retract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     version retracts the previous values and adds the new ones."""
     m = parsed_members(read_table(spark, data_dir, "member_csv_lines")).select(
         *FILE_ORDER, "id", "name", "age")
-    bucket = F.col("file_name")
-    v = scans.running(m, ["id"], FILE_ORDER, bucket, {"version": ("count", F.lit(1))})
-    p = scans.neighbour(v, ["id"], FILE_ORDER, bucket, ["name", "age"], name="prev")
-    changes = F.array(
-        F.struct(F.lit(True).alias("is_add"), F.col("name").alias("name"),
-                 F.col("age").alias("age")),
-        F.struct(F.lit(False).alias("is_add"), F.col("prev.name").alias("name"),
-                 F.col("prev.age").alias("age")))
-    rows = p.select("id", F.col("version").cast("int").alias("version"),
-                    F.explode(F.slice(changes, 1, F.when(F.col("version") > 1, 2)
-                                      .otherwise(1))).alias("c"))
-    return rows.select("id", "version", F.col("c.is_add").alias("is_add"),
-                       F.col("c.name").alias("name"), F.col("c.age").alias("age"))
+    return retract_log(m, ["id"], FILE_ORDER, F.col("file_name"), ["name", "age"])
 
 
 def profile_put(spark: SparkSession, data_dir: str) -> DataFrame:

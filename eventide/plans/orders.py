@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventide.functions.parse import utc_day
 from eventide.functions.records import ARRIVAL_ORDER, parse_orders
 from eventide.operators import patterns, scans
+from eventide.operators.changelog import retract_log
 from eventide.operators.relational import earliest_by, latest_by
 from eventide.session import run_dir, use_utc
 from eventide.sinks import stores
@@ -159,6 +160,16 @@ def status_kv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                             ["arrival"])
 
 
+def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's status history as a retract change log, in arrival order: the
+    first message adds its status; each later one retracts the previous status and
+    adds its own (a repeated status still gives its pair)."""
+    o = parsed_orders(read_table(spark, data_dir, "order_lines")).select(
+        "order_id", "status", *ARRIVAL_ORDER)
+    return retract_log(o, ["order_id"], ARRIVAL_ORDER,
+                       F.date_trunc("hour", "broker_ts"), ["status"])
+
+
 def alert_messages_of(order_lines: DataFrame) -> DataFrame:
     """Timeouts as message values ``order_id,created_time,timeout_time``."""
     fmt = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -306,3 +317,13 @@ SELECT order_id || ',' || strftime(event_time, '%Y-%m-%d %H:%M:%S.%g') || ','
        || strftime(event_time + INTERVAL 15 MINUTE, '%Y-%m-%d %H:%M:%S.%g') AS value
 FROM outcome WHERE NOT matched
 """
+
+STATUS_CHANGES_SQL = ORDERS_PARSED_SQL + """,
+v AS (SELECT order_id, status,
+             CAST(row_number() OVER w AS INTEGER) AS version, lag(status) OVER w AS prev
+      FROM orders WINDOW w AS (PARTITION BY order_id
+                               ORDER BY broker_ts, topic_partition, msg_offset))
+SELECT order_id, version, true AS is_add, status FROM v
+UNION ALL
+SELECT order_id, version, false, prev FROM v WHERE version > 1
+"""

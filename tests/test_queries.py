@@ -25,6 +25,7 @@ CASES = [
     (orders.offset_gaps, orders.OFFSET_GAPS_SQL),
     (orders.status_kv_upsert, orders.LATEST_STATUS_SQL),
     (orders.alerts_to_topic, orders.ALERT_MESSAGES_SQL),
+    (orders.status_changes, orders.STATUS_CHANGES_SQL),
     (logins.ip_change_alerts, logins.IP_CHANGE_ALERT_ROWS_SQL),
     (logins.ip_change_daily_users, logins.IP_CHANGE_DAILY_USERS_SQL),
     (logins.lines_parse, logins.LINES_PARSE_SQL),
