@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parse import bucket_of, utc_day
+from eventide.functions.parse import utc_day
 from eventide.functions.records import ARRIVAL_ORDER, parse_sensors
 from eventide.operators import patterns, scans
 from eventide.operators.layout import bucket_layout, rebalance
@@ -25,8 +25,11 @@ RAW_COLUMNS = ["topic_partition", "msg_offset", "broker_ts", "sensor_mac", "devi
                "temperature", "dampness", "pressure", "reading_time"]
 HOT_DEGREES = 40
 OVERHEAT_WITHIN_SECONDS = 180
-# Width of the arrival-time buckets that split a sensor in running scans.
+# Widths of the arrival-time buckets that split a sensor in running scans: coarse
+# for ordinary sensors, fine for sensors with more than HOT_SENSOR_ROWS readings.
 SCAN_BUCKET_SECONDS = 600
+HOT_SCAN_BUCKET_SECONDS = 5
+HOT_SENSOR_ROWS = 5_000_000
 
 
 def typed_readings(sensor_readings: DataFrame) -> DataFrame:
@@ -69,13 +72,20 @@ def readings_parse(spark: SparkSession, data_dir: str) -> DataFrame:
         "dampness_pct", F.col("pressure_num").alias("pressure"))
 
 
-def running_stats(sensor_readings: DataFrame) -> DataFrame:
-    """Per sensor in arrival order: position ``n`` and 64-bit ``running_sum``."""
+def running_stats(sensor_readings: DataFrame, hot_rows: int = HOT_SENSOR_ROWS) -> DataFrame:
+    """Per sensor in arrival order: position ``n`` and 64-bit ``running_sum``.
+
+    Sensors with more than ``hot_rows`` readings are split into 5-second buckets,
+    the others into 10-minute buckets.
+    """
     r = with_temperature(sensor_readings).select(
         "sensor_mac", "topic_partition", "msg_offset", "broker_ts", "temp")
+    r = scans.adaptive_bucket(r, ["sensor_mac"], "broker_ts", SCAN_BUCKET_SECONDS,
+                              HOT_SCAN_BUCKET_SECONDS, hot_rows)
     return scans.running(
-        r, ["sensor_mac"], ARRIVAL_ORDER, bucket_of("broker_ts", SCAN_BUCKET_SECONDS),
-        {"n": ("count", F.lit(1)), "running_sum": ("sum", F.col("temp").cast("bigint"))})
+        r, ["sensor_mac"], ARRIVAL_ORDER, F.col("_bucket"),
+        {"n": ("count", F.lit(1)), "running_sum": ("sum", F.col("temp").cast("bigint"))}
+    ).drop("_bucket")
 
 
 def _running_avg(spark: SparkSession, data_dir: str, min_n: int) -> DataFrame:

@@ -128,3 +128,17 @@ def test_chain_counts_and_triples_match_brute_force(spark, seed):
     assert got == want
     assert got_t == sorted(want_t)
     assert sum(got.values()) == len(got_t)
+
+
+def test_adaptive_buckets_give_the_same_running_values(spark):
+    rows = make_rows(13, n=120)
+    df = spark.createDataFrame(rows, SCHEMA)
+    split = scans.adaptive_bucket(df, ["k"], "t", 300, 7, hot_rows=30)
+    assert split.select("k", "_bucket").distinct().count() > df.select("k").distinct().count()
+    r = scans.running(split, ["k"], ["t", *TIES], F.col("_bucket"),
+                      {"n": ("count", F.lit(1)), "s": ("sum", F.col("x"))})
+    got = {row.msg_offset: (row.n, row.s) for row in r.collect()}
+    for key in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == key), key=order_key)
+        for i, row in enumerate(seq):
+            assert got[row[4]] == (i + 1, sum(x[5] for x in seq[: i + 1]))
