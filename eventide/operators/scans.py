@@ -202,18 +202,22 @@ def recent_pairs(df: DataFrame, keys: Sequence[str], time_col: str, ties: Sequen
 
 
 def adaptive_bucket(df: DataFrame, keys: Sequence[str], time_col: str, coarse_seconds: float,
-                    fine_seconds: float, hot_rows: int, name: str = "_bucket") -> DataFrame:
+                    fine_seconds: float, hot_rows: int, name: str = "_bucket",
+                    counted: DataFrame | None = None) -> DataFrame:
     """Add a time bucket column that is fine for hot keys and coarse for the rest.
 
     A key with more than ``hot_rows`` rows is hot. There are at most
     ``rows / hot_rows`` hot keys, so their list has a proven bound and is shipped to
     every task; each key keeps one bucket width, so the bucket never decreases
-    along time within a key, as the scans require.
+    along time within a key, as the scans require. ``counted`` may supply a cheaper
+    source of the key columns to count (for example the raw table before parsing);
+    hotness does not need exact counts.
     """
     from eventide.functions.parse import bucket_of
     from eventide.operators.relational import broadcast_if_bounded
 
-    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    source = df if counted is None else counted
+    hot = (source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
            .where(F.col("_rows") > F.lit(hot_rows)).select(*keys, F.lit(True).alias("_hot")))
     marked = df.join(broadcast_if_bounded(hot), list(keys), "left")
     fine = bucket_of(time_col, fine_seconds)

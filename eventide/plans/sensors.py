@@ -81,7 +81,9 @@ def running_stats(sensor_readings: DataFrame, hot_rows: int = HOT_SENSOR_ROWS) -
     r = with_temperature(sensor_readings).select(
         "sensor_mac", "topic_partition", "msg_offset", "broker_ts", "temp")
     r = scans.adaptive_bucket(r, ["sensor_mac"], "broker_ts", SCAN_BUCKET_SECONDS,
-                              HOT_SCAN_BUCKET_SECONDS, hot_rows)
+                              HOT_SCAN_BUCKET_SECONDS, hot_rows,
+                              counted=sensor_readings.select("sensor_mac").where(
+                                  F.col("sensor_mac").isNotNull()))
     return scans.running(
         r, ["sensor_mac"], ARRIVAL_ORDER, F.col("_bucket"),
         {"n": ("count", F.lit(1)), "running_sum": ("sum", F.col("temp").cast("bigint"))}
