@@ -77,10 +77,9 @@ def local_session(app: str = "eventide", cores: str = "*", shuffle_partitions: i
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
-    Jobs that run Python on executors (per-partition writers, stateful stream
-    processors) call this. It zips the package once per session into the shared
-    folder and adds it with ``addPyFile``; installing the package on the executors
-    makes it unnecessary.
+    Jobs that run Python on executors call this. It zips the package once per session
+    on the driver's own disk and hands the archive to ``addPyFile``, which sends it to
+    every executor; installing the package on the executors makes it unnecessary.
     """
     import os
     import zipfile
@@ -89,9 +88,7 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get(flag, "false") == "true":
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = run_dir(spark, "package").removeprefix("file:")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "eventide.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="eventide-package-"), "eventide.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
