@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_pairs, mixing, quality_rules
+from eventide.llm import byte_pairs, language, mixing, quality_classifier, quality_rules
 from eventide.llm.exact_duplicates import exact_duplicates
 from eventide.llm.near_duplicates import near_duplicates
+from eventide.llm.personal_data import personal_data
 from eventide.llm.url_filter import UrlRules
 from eventide.sources.tables import read_table
 
@@ -67,3 +68,31 @@ def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     rules = UrlRules(spark, PAGE_RULES)
     pages = read_table(spark, sf_dir, "pages")
     return pages.select("page_id", rules.judge(F.col("url")).alias("url")).select("page_id", "url.*")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, its predicted language; a quarter is held out from training."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = in_fold(2, 4)
+    model = language.fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"),
+                        language.predict_language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, its quality score; a fifth is held out from training."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = in_fold(0, 5)
+    model = quality_classifier.fit_quality(
+        docs.where(~held_out), read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"),
+                         quality_classifier.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, its personal data: counts, spans, and a digest of the base spans."""
+    found = personal_data(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2("base_spans", 256).alias("base_sha256"), "spans")
