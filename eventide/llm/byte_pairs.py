@@ -28,8 +28,8 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
                  r"""|\s+(?!\S)|\s+""")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Texts encoded at a time, and words remembered, in one Python worker.
-SLICE = 2048
-MOST_KNOWN = 1_000_000
+SLICE = 512
+MOST_KNOWN = 500_000
 #: Characters up to which a piece is merged in step with others.
 SHORT = 100
 NO_PAIR = 1 << 40
