@@ -21,15 +21,14 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import list_array
-from eventide.session import ship_package
+from eventide.llm.common import list_array, prepare_workers
 
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Texts encoded at a time, and words remembered, in one Python worker.
 SLICE = 512
-MOST_KNOWN = 500_000
+MOST_KNOWN = 400_000
 #: Characters up to which a piece is merged in step with others.
 SHORT = 100
 NO_PAIR = 1 << 40
@@ -243,7 +242,7 @@ class SharedRanks:
     """A rank file, whose size the vocabulary bounds, sent to every executor once."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        ship_package(spark)
+        prepare_workers(spark)
         self.key = uuid.uuid4().hex
         self.sent = spark.sparkContext.broadcast(load_ranks(path))
 

@@ -9,11 +9,14 @@ A-Z change when lower-cased.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import run_dir, ship_package
 
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1_000
+
 
 def text_bytes(text: str | Column) -> Column:
     """The text as UTF-8 bytes; null counts as empty."""
@@ -32,9 +35,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this package, and batches small enough for long texts."""
+    ship_package(spark)
+    if int(spark.conf.get(BATCH_CONF)) > BATCH_ROWS:
+        spark.conf.set(BATCH_CONF, str(BATCH_ROWS))
+
+
 def with_package(df: DataFrame) -> DataFrame:
-    """``df`` unchanged, after its session's Python workers were given this package."""
-    ship_package(df.sparkSession)
+    """``df`` unchanged, after its session's Python workers were prepared."""
+    prepare_workers(df.sparkSession)
     return df
 
 

@@ -23,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import ship_package
+from eventide.llm.common import prepare_workers
 
 PARTS = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -46,7 +46,7 @@ class UrlRules:
 
     def __init__(self, spark: SparkSession, rules: Iterable[tuple[str, str, str]],
                  default: str = "allow") -> None:
-        ship_package(spark)
+        prepare_workers(spark)
         listed = {(host + path): (host, path, verdict) for host, path, verdict in rules}
         digests = np.array([xxhash.xxh64_intdigest(k) for k in listed], dtype=np.uint64)
         order = np.argsort(digests, kind="stable")
