@@ -17,6 +17,9 @@ MILLIS_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 MILLIS_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
 SECONDS_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SECONDS_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+NUMBER_PATTERN = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+#: Largest count of milliseconds that a timestamp can hold as microseconds.
+MAX_MILLIS = (2**63 - 1) // 1000
 
 
 def _col(c: Column | str) -> Column:
@@ -60,7 +63,11 @@ def to_long(c: Column) -> Column:
 
 
 def to_double(c: Column) -> Column:
-    return c.try_cast("double")
+    """A plain decimal number, with or without exponent; null for anything else.
+
+    A cast alone also reads words such as ``NaN`` and Java's type suffixes.
+    """
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def to_decimal(c: Column, precision: int = 18, scale: int = 2) -> Column:
@@ -79,7 +86,7 @@ def strict_time(c: Column, fmt: str = MILLIS_TIME_FORMAT,
 
 def millis_to_time(c: Column) -> Column:
     """Epoch milliseconds to a timestamp; null when out of the timestamp range."""
-    return F.when(F.abs(c) < F.lit(9_000_000_000_000_000), F.timestamp_millis(c))
+    return F.when(c.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(c))
 
 
 def micros(c: Column | str) -> Column:

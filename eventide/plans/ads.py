@@ -109,6 +109,9 @@ def window_repair(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if(F.col("status") == lateness.LATE).alias("late_views")))
 
 
+SKETCH_BITS = 14
+
+
 def window_collect_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's view times per 10-second window: count, first, last, sorted times."""
     use_utc(spark)
@@ -135,30 +138,20 @@ def hourly_distinct_devices(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("hour.end").alias("hour_end"), "devices", "views"))
 
 
-def hourly_distinct_approx(spark: SparkSession, data_dir: str, relative_sd: float = 0.01,
-                           exact_below: int = 2000) -> DataFrame:
+def hourly_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct devices per ad and hour, with exact views.
 
-    Every (ad, hour) gets a HyperLogLog++ sketch (merged map-side; standard error
-    ``relative_sd``). Sketches of small groups can be off by a whole device, which
-    is a large relative error, so groups whose estimate is below ``exact_below``
-    are counted exactly; only their rows take part in that second count, so the
-    large (hot) groups stay on sketches.
+    Every (ad, hour) gets one sketch, merged map-side. Small groups are counted exactly
+    by the sketch itself; the standard error of large ones is below 1%.
     """
     use_utc(spark)
     v = _hours(parsed_views(read_table(spark, data_dir, "ad_lines")))
-    est = (v.groupBy("ad_id", "hour")
-           .agg(F.count(F.lit(1)).alias("views"),
-                F.approx_count_distinct("device_id", relative_sd).alias("sketch")))
-    small = est.where(F.col("sketch") < F.lit(exact_below)).select("ad_id", "hour")
-    exact = (v.select("ad_id", "hour", "device_id").distinct()
-             .join(small, ["ad_id", "hour"], "left_semi")
-             .groupBy("ad_id", "hour").agg(F.count(F.lit(1)).alias("exact")))
-    devices = F.greatest(F.coalesce(F.col("exact"), F.col("sketch")), F.lit(1))
-    return (est.join(exact, ["ad_id", "hour"], "left")
+    sketch = F.hll_sketch_agg("device_id", F.lit(SKETCH_BITS))
+    return (v.groupBy("ad_id", "hour")
+            .agg(F.count(F.lit(1)).alias("views"),
+                 F.hll_sketch_estimate(sketch).cast("double").alias("devices_estimate"))
             .select("ad_id", F.col("hour.start").alias("hour_start"),
-                    F.col("hour.end").alias("hour_end"), "views",
-                    devices.cast("double").alias("devices_estimate")))
+                    F.col("hour.end").alias("hour_end"), "views", "devices_estimate"))
 
 
 def hourly_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:

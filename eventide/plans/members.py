@@ -52,30 +52,23 @@ def sql_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_members(lines: DataFrame, table_path: str) -> DataFrame:
     """Merge member lines into the members table at ``table_path`` keyed by id.
 
-    Files already merged are skipped (their names are kept with the table), so
-    re-running with the same files changes nothing. Per id the row latest in file
-    order wins; ``updates`` counts the merged rows of the id less one.
+    The table keeps every merged line under its file and line number, in one snapshot per
+    merge. A line that comes again changes nothing, a file may grow between merges, and a
+    merge that stops halfway leaves the table as it was. Per id the line latest in file
+    order wins; ``updates`` counts the other lines of the id.
     """
     spark = lines.sparkSession
-    ledger = f"{table_path}/applied_files"
-    m = parsed_members(lines)
+    merged = parsed_members(lines).select(*FILE_ORDER, "id", "name", "age")
     old = stores.current_snapshot(spark, f"{table_path}/members")
-    if stores.path_exists(spark, ledger):
-        m = m.join(spark.read.parquet(ledger), "file_name", "left_anti")
-    fresh = (m.groupBy("id")
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.max(F.struct(*[F.col(c) for c in FILE_ORDER], F.col("name"),
-                                 F.col("age"))).alias("last")))
     if old is not None:
-        fresh = old.select("id", "rows", "last").unionByName(fresh)
-    merged = (fresh.groupBy("id").agg(F.sum("rows").alias("rows"),
-                                      F.max("last").alias("last")))
+        merged = old.unionByName(merged)
     target = stores.next_snapshot(spark, f"{table_path}/members")
-    merged.write.mode("errorifexists").parquet(target)
-    m.select("file_name").distinct().write.mode("append").parquet(ledger)
-    snap = spark.read.parquet(target)
-    return snap.select("id", F.col("last.name").alias("name"), F.col("last.age").alias("age"),
-                       (F.col("rows") - F.lit(1)).alias("updates"))
+    merged.dropDuplicates(FILE_ORDER).write.mode("errorifexists").parquet(target)
+    latest = F.max(F.struct(*FILE_ORDER, "name", "age")).alias("last")
+    members = spark.read.parquet(target).groupBy("id").agg(
+        latest, (F.count(F.lit(1)) - F.lit(1)).alias("updates"))
+    return members.select("id", F.col("last.name").alias("name"), F.col("last.age").alias("age"),
+                          "updates")
 
 
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     and paid revenue (payment prices summed as two-decimal money)."""
     use_utc(spark)
     m = match_creations(read_table(spark, data_dir, "order_lines"))
-    paid_price = F.when(F.col("matched"), F.col("pay.price").cast("decimal(18,2)"))
+    paid_price = F.when(F.col("matched"), F.col("pay.price").try_cast("decimal(18,2)"))
     return (m.groupBy(utc_day("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("creations"),
                  F.count_if(F.col("matched")).alias("paid"),

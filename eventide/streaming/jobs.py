@@ -409,15 +409,14 @@ FEED_COLUMNS = ["topic_partition", "msg_offset", "broker_ts", "order_id", "statu
                 "event_time", "price"]
 
 
-def feed_ingest_job(source: DataFrame, base: str, dedup_delay: str = "1 hour"):
+def feed_ingest_job(source: DataFrame, base: str):
     """Typed order table and quarantine from a stream of order messages.
 
-    Replayed copies carry the same arrival time, so de-duplication by
-    ``(topic_partition, msg_offset)`` only needs state for ``dedup_delay`` of
-    arrival time. Both outputs are exactly-once file sinks with their checkpoints.
+    Topic partitions may land in any order and far apart in time, so the keys of all
+    messages taken stay in the state: a message is never late, and a replayed copy is
+    dropped whenever it comes. Both outputs are exactly-once file sinks with their checkpoints.
     """
-    once = (source.withWatermark("broker_ts", dedup_delay)
-            .dropDuplicatesWithinWatermark(TOPIC_KEY))
+    once = source.dropDuplicates(TOPIC_KEY)
     parsed = parse_orders(once)
     typed = (parsed.where("valid").select(*FEED_COLUMNS).writeStream.format("parquet")
              .option("path", f"{base}/typed").option("checkpointLocation", f"{base}/ck_typed")
@@ -438,12 +437,10 @@ def order_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/typed").select(*FEED_COLUMNS)
 
 
-def login_append_job(source: DataFrame, base: str, view: str = "logins_stream",
-                     dedup_delay: str = "1 hour"):
+def login_append_job(source: DataFrame, base: str, view: str = "logins_stream"):
     """SQL selection over the parsed login stream registered as a view; append only."""
     spark = source.sparkSession
-    once = (source.withWatermark("broker_ts", dedup_delay)
-            .dropDuplicatesWithinWatermark(TOPIC_KEY))
+    once = source.dropDuplicates(TOPIC_KEY)
     parse_logins(once).where("valid").createOrReplaceTempView(view)
     selected = spark.sql(
         f"SELECT topic_partition, msg_offset, username, ip, login_time FROM {view} "
