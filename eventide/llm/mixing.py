@@ -140,7 +140,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sized = sizes.join(named, sizes.source.eqNullSafe(named.source)).select(
         "doc_id", "number", "size", "source_size", "target")
 
-    spread = max(1, sizes.count() // 5_000)
+    spread = max(1, sizes.count() // 1_000)
     order = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 40))
     placed = running(
         sized.where("size > 0").select("number", "doc_id", "size", order.alias("place")),
@@ -176,7 +176,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      F.arrow_udf(taken_block, "bigint")("slot", "blocks", "number").alias("block"),
                      F.when(F.col("slot") == F.col("quota") - 1, F.col("last_words"))
                      .otherwise(F.lit(block_words)).alias("room")))
-    spans = packed.join(slots, ["number", "block"]).select(
+    # Slots come from few rows, which would pass for a table small enough to broadcast.
+    spans = packed.join(slots.hint("merge"), ["number", "block"]).select(
         "shard", "slot", "doc_id", "first_word",
         F.least("words", F.col("room") - F.col("offset")).alias("words")).where("words > 0")
     return sized.select("doc_id", "size", "source_size", "target"), spans
