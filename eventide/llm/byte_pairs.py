@@ -2,7 +2,7 @@
 
 Texts are cut into pieces by the tokenizer's split pattern. Every different piece of a
 batch is laid out once in one long row of byte tokens, with an index from each
-mergeable token pair to its positions. The merges are then applied in rank order, each
+mergeable token pair, by the rank of its merge, to its positions. The merges are then applied in rank order, each
 to all positions of its pair at once; a merge changes only the pairs of its direct
 neighbours, which move in the index. Documents then look up the ids of their pieces.
 """
@@ -13,7 +13,6 @@ import base64
 import heapq
 import os
 import uuid
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +28,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Texts encoded at a time, and words remembered, in one Python worker.
 SLICE = 512
 MOST_KNOWN = 400_000
-#: Characters up to which a piece is merged in step with others.
-SHORT = 100
+#: Characters whose merges are replayed together; a longer piece goes by itself.
+REPLAY_CHARS = 1 << 18
 NO_PAIR = 1 << 40
 
 
@@ -69,121 +68,70 @@ class Merges:
         return np.where(self.keys[at] == wanted, self.values[at], NO_PAIR)
 
 
-def merge_side_by_side(pieces: list[bytes], merges: Merges) -> list[bytes]:
-    """Packed token ids of many short pieces, merged in step with each other.
-
-    All pieces lie in one row of tokens, with the merge rank of the pair at each position.
-    In every step each piece merges its pair of lowest rank, the leftmost of equals, and
-    only the pairs that touch the merged token are looked up again. A piece leaves the row
-    when none of its pairs merges.
-    """
-    found = [b""] * len(pieces)
-    open_pieces = []
-    for i, piece in enumerate(pieces):
-        if piece in merges.ranks:
-            found[i] = np.int32(merges.ranks[piece]).tobytes()
-        elif piece:
-            open_pieces.append(i)
-    if not open_pieces:
-        return found
-    names = np.array(open_pieces)
-    sizes = np.array([len(pieces[i]) for i in open_pieces])
-    row = np.frombuffer(b"".join([pieces[i] for i in open_pieces]), dtype=np.uint8)
-    tokens = np.array(merges.single, dtype=np.int64)[row]
-    ranks = np.append(merges.look_up(tokens[:-1], tokens[1:]), NO_PAIR)
-    ranks[np.cumsum(sizes) - 1] = NO_PAIR
-    while len(names):
-        starts = np.cumsum(sizes) - sizes
-        lowest = np.minimum.reduceat(ranks, starts)
-        ended = lowest == NO_PAIR
-        if ended.any():
-            packed = tokens[np.repeat(ended, sizes)].astype(np.int32)
-            ends = np.cumsum(sizes[ended])
-            for i, a, b in zip(names[ended].tolist(), (ends - sizes[ended]).tolist(),
-                               ends.tolist()):
-                found[i] = packed[a:b].tobytes()
-            stay = np.repeat(~ended, sizes)
-            tokens, ranks = tokens[stay], ranks[stay]
-            names, sizes, lowest = names[~ended], sizes[~ended], lowest[~ended]
-            if not len(names):
-                break
-        owner = np.repeat(np.arange(len(names)), sizes)
-        at = np.flatnonzero(ranks == lowest[owner])
-        at = at[np.append(True, np.diff(owner[at]) > 0)]
-        tokens[at] = lowest
-        ranks[at] = ranks[at + 1]
-        stay = np.ones(len(tokens), dtype=bool)
-        stay[at + 1] = False
-        tokens, ranks, owner = tokens[stay], ranks[stay], owner[stay]
-        sizes = sizes - 1
-        at = at - np.arange(len(at))
-        touched = np.concatenate([at, at[at > 0] - 1])
-        touched = touched[touched + 1 < len(tokens)]
-        touched = touched[owner[touched] == owner[touched + 1]]
-        ranks[touched] = merges.look_up(tokens[touched], tokens[touched + 1])
-    return found
-
-
-def replay_merges(pieces: list[bytes], merges: Merges) -> list[list[int]]:
-    """The token ids of every piece.
+def replay_merges(pieces: list[bytes], merges: Merges) -> list[bytes]:
+    """The packed token ids of every piece.
 
     A piece that is a token itself keeps that one id. All others are merged together:
     within a piece the pair of lowest rank merges first, the leftmost one of equals. When
     a merge makes a pair of lower rank than its own, that rank is taken up again before
     the positions still waiting.
     """
-    pair, step = merges.pairs.get, merges.STEP
-    tokens: list[int] = [-1]
-    for piece in pieces:
-        if piece in merges.ranks:
-            tokens.append(merges.ranks[piece])
-        else:
-            tokens += [merges.single[b] for b in piece]
-        tokens.append(-1)
-    after = list(range(1, len(tokens) + 1))
-    before = list(range(-1, len(tokens) - 1))
-    index: defaultdict[int, list[int]] = defaultdict(list)
-    for at, (left, right) in enumerate(zip(tokens, tokens[1:])):
-        rank = pair(left * step + right)
-        if rank is not None:
-            index[rank].append(at)
+    found = [np.int32(merges.ranks[p]).tobytes() if p in merges.ranks else b"" for p in pieces]
+    unmerged = [i for i, p in enumerate(pieces) if p and not found[i]]
+    if not unmerged:
+        return found
+    # A border token of -1 stands after every piece; no pair with it merges.
+    row = np.frombuffer(b"".join([pieces[i] + b"\0" for i in unmerged]), dtype=np.uint8)
+    borders = np.cumsum([len(pieces[i]) + 1 for i in unmerged]) - 1
+    row = np.array(merges.single, dtype=np.int64)[row]
+    row[borders] = -1
+    pair_ranks = np.append(merges.look_up(row[:-1], row[1:]), NO_PAIR)
+    by_rank = np.argsort(pair_ranks, kind="stable")[:np.count_nonzero(pair_ranks < NO_PAIR)]
+    ranks, begins = np.unique(pair_ranks[by_rank], return_index=True)
+    index = {rank: places.tolist()
+             for rank, places in zip(ranks.tolist(), np.split(by_rank, begins[1:]))}
     due = list(index)
-    heapq.heapify(due)
+
+    tokens, rank_at = row.tolist(), pair_ranks.tolist()
+    after, before = list(range(1, len(row) + 1)), list(range(-1, len(row)))
+    pair, step = merges.pairs.get, merges.STEP
     while due:
         rank = heapq.heappop(due)
-        places = index.pop(rank, [])
-        places.sort()
+        places = sorted(index.pop(rank))
         for k, at in enumerate(places):
-            gone = after[at]
-            if pair(tokens[at] * step + tokens[gone]) != rank or tokens[at] < 0:
+            if rank_at[at] != rank:
                 continue
-            tokens[at], tokens[gone] = rank, -1
+            gone, left = after[at], before[at]
             right = after[at] = after[gone]
-            left = before[at]
-            if right < len(before):
-                before[right] = at
+            before[right] = at
+            tokens[at], tokens[gone], rank_at[gone] = rank, -1, NO_PAIR
             lowest = rank
-            for start, new in ((left, pair(tokens[left] * step + rank)),
-                               (at, pair(rank * step + tokens[right]))):
-                if new is not None:
-                    if new not in index:
-                        heapq.heappush(due, new)
+            for start, a, b in ((left, tokens[left], rank), (at, rank, tokens[right])):
+                if a < 0 or b < 0:
+                    new = None
+                else:
+                    new = pair(a * step + b)
+                if new is None:
+                    rank_at[start] = NO_PAIR
+                    continue
+                rank_at[start] = new
+                if new in index:
                     index[new].append(start)
-                    lowest = min(lowest, new)
+                else:
+                    index[new] = [start]
+                    heapq.heappush(due, new)
+                lowest = min(lowest, new)
             if lowest < rank and k + 1 < len(places):
                 if rank not in index:
                     heapq.heappush(due, rank)
-                index[rank] += places[k + 1:]
+                index.setdefault(rank, []).extend(places[k + 1:])
                 break
-    found: list[list[int]] = []
-    at = 1
-    for _ in pieces:
-        ids = []
-        while tokens[at] >= 0:
-            ids.append(tokens[at])
-            at = after[at]
-        at += 1
-        found.append(ids)
+    row = np.array(tokens)
+    kept = row >= 0
+    packed = row[kept].astype(np.int32).tobytes()
+    stops = (4 * np.cumsum(kept)[borders]).tolist()
+    for i, start, stop in zip(unmerged, [0, *stops], stops):
+        found[i] = packed[start:stop]
     return found
 
 
@@ -205,12 +153,16 @@ class Encoder:
     def ids_of(self, parts: list[str]) -> list[bytes]:
         """Packed ids of some texts, each cut by the pattern."""
         cut = [self.pattern.findall(p) for p in parts]
-        pieces = list(dict.fromkeys(p for found in cut for p in found))
-        short = [p for p in pieces if len(p) <= SHORT]
-        long = [p for p in pieces if len(p) > SHORT]
-        ids = dict(zip(short, merge_side_by_side([p.encode() for p in short], self.merges)))
-        ids |= {p: np.array(i, dtype=np.int32).tobytes() for p, i in
-                zip(long, replay_merges([p.encode() for p in long], self.merges))}
+        ids = {p: self.known.get(p[1:]) if p[0] == " " else None for found in cut for p in found}
+        group, size = [], 0
+        for piece in [p for p, packed in ids.items() if packed is None] + [None]:
+            if group and (piece is None or size > REPLAY_CHARS):
+                ids.update(zip(group, replay_merges([p.encode() for p in group], self.merges)))
+                group, size = [], 0
+            if piece is not None:
+                group.append(piece)
+                size += len(piece)
+        self.known.update((p[1:], packed) for p, packed in ids.items() if p[0] == " " and p[1:])
         return [b"".join([ids[p] for p in found]) for found in cut]
 
     def encode(self, texts: pa.Array) -> pa.Array:
