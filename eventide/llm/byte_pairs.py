@@ -25,12 +25,14 @@ from eventide.llm.common import list_array, prepare_workers
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Texts encoded at a time, and words remembered, in one Python worker.
+#: Texts encoded at a time, and words in each of two generations remembered, per worker.
 SLICE = 512
-MOST_KNOWN = 400_000
+MOST_KNOWN = 500_000
 #: Characters whose merges are replayed together; a longer piece goes by itself.
 REPLAY_CHARS = 1 << 18
 NO_PAIR = 1 << 40
+#: Stands where no token is; above every rank.
+BORDER = (1 << 20) - 1
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -80,11 +82,11 @@ def replay_merges(pieces: list[bytes], merges: Merges) -> list[bytes]:
     unmerged = [i for i, p in enumerate(pieces) if p and not found[i]]
     if not unmerged:
         return found
-    # A border token of -1 stands after every piece; no pair with it merges.
+    # A border token stands after every piece; no pair with it merges.
     row = np.frombuffer(b"".join([pieces[i] + b"\0" for i in unmerged]), dtype=np.uint8)
     borders = np.cumsum([len(pieces[i]) + 1 for i in unmerged]) - 1
     row = np.array(merges.single, dtype=np.int64)[row]
-    row[borders] = -1
+    row[borders] = BORDER
     pair_ranks = np.append(merges.look_up(row[:-1], row[1:]), NO_PAIR)
     by_rank = np.argsort(pair_ranks, kind="stable")[:np.count_nonzero(pair_ranks < NO_PAIR)]
     ranks, begins = np.unique(pair_ranks[by_rank], return_index=True)
@@ -104,30 +106,28 @@ def replay_merges(pieces: list[bytes], merges: Merges) -> list[bytes]:
             gone, left = after[at], before[at]
             right = after[at] = after[gone]
             before[right] = at
-            tokens[at], tokens[gone], rank_at[gone] = rank, -1, NO_PAIR
-            lowest = rank
-            for start, a, b in ((left, tokens[left], rank), (at, rank, tokens[right])):
-                if a < 0 or b < 0:
-                    new = None
+            tokens[at], tokens[gone], rank_at[gone] = rank, BORDER, NO_PAIR
+            rank_at[left] = rank_before = pair(tokens[left] * step + rank, NO_PAIR)
+            if rank_before != NO_PAIR:
+                if rank_before in index:
+                    index[rank_before].append(left)
                 else:
-                    new = pair(a * step + b)
-                if new is None:
-                    rank_at[start] = NO_PAIR
-                    continue
-                rank_at[start] = new
-                if new in index:
-                    index[new].append(start)
+                    index[rank_before] = [left]
+                    heapq.heappush(due, rank_before)
+            rank_at[at] = rank_after = pair(rank * step + tokens[right], NO_PAIR)
+            if rank_after != NO_PAIR:
+                if rank_after in index:
+                    index[rank_after].append(at)
                 else:
-                    index[new] = [start]
-                    heapq.heappush(due, new)
-                lowest = min(lowest, new)
-            if lowest < rank and k + 1 < len(places):
+                    index[rank_after] = [at]
+                    heapq.heappush(due, rank_after)
+            if (rank_before < rank or rank_after < rank) and k + 1 < len(places):
                 if rank not in index:
                     heapq.heappush(due, rank)
                 index.setdefault(rank, []).extend(places[k + 1:])
                 break
     row = np.array(tokens)
-    kept = row >= 0
+    kept = row != BORDER
     packed = row[kept].astype(np.int32).tobytes()
     stops = (4 * np.cumsum(kept)[borders]).tolist()
     for i, start, stop in zip(unmerged, [0, *stops], stops):
@@ -141,14 +141,15 @@ class Encoder:
     A word here is what lies between single spaces. The split pattern puts the space
     before a word into the word's first piece and never joins what the space separates,
     so a word has the same ids wherever it follows a space. Texts with other white space
-    after a space are cut by the pattern as a whole.
+    after a space are cut by the pattern as a whole. When many words are known they become
+    the older generation, from which only words that are met again come back.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.merges = Merges(ranks)
         self.pattern = regex.compile(pattern)
-        self.loose = regex.compile(r"\s|$")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def ids_of(self, parts: list[str]) -> list[bytes]:
         """Packed ids of some texts, each cut by the pattern."""
@@ -172,9 +173,11 @@ class Encoder:
             whole = texts[at:at + SLICE].to_pylist()
             words = [t.split(" ") for t in whole]
             if len(self.known) > MOST_KNOWN:
-                self.known.clear()
-            new = list({w for rest in words for w in rest[1:] if w not in self.known
-                        and not self.loose.match(w)})
+                self.known, self.older = {}, self.known
+            new = {w for rest in words for w in rest[1:] if w not in self.known}
+            met_again = new & self.older.keys()
+            self.known.update((w, self.older[w]) for w in met_again)
+            new = [w for w in new - met_again if w and not w[0].isspace()]
             self.known.update(zip(new, self.ids_of([" " + w for w in new])))
             firsts = self.ids_of([rest[0] for rest in words])
             for text, rest, first in zip(whole, words, firsts):
