@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import parse as P
-from eventide.functions.records import parse_items
-from eventide.operators.relational import equi_join, latest_by, lookup
-from eventide.plans.orders import ORDERS_PARSED_SQL, creations, parsed_orders
+from eventide.functions.records import ARRIVAL_ORDER, parse_items
+from eventide.operators.relational import earliest_by, equi_join, latest_by, lookup
+from eventide.plans.orders import (CREATION_OUTCOMES_SQL, ORDERS_PARSED_SQL, creations,
+                                   parsed_orders, payment_matches_of)
 from eventide.session import use_utc
 from eventide.sources.tables import distinct_messages, read_table
 
@@ -92,6 +93,28 @@ def item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("amount").alias("amount_max")))
 
 
+def category_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and product category: orders, items, units and revenue of paid orders.
+
+    An item sent again under the same number counts once, as first received. The day of
+    an order is that of its earliest payment.
+    """
+    use_utc(spark)
+    items = parse_items(read_table(spark, data_dir, "order_item_lines")).where("valid").withColumn(
+        "item_no", P.trimmed(P.fields("value"), 0))
+    sold = earliest_by(items, ["item_no"], ARRIVAL_ORDER,
+                       ["order_id", "product_id", "qty", "amount"])
+    paid = (payment_matches_of(read_table(spark, data_dir, "order_lines")).groupBy("order_id")
+            .agg(P.utc_day(F.min("paid_time")).alias("day")))
+    dim = latest_products(read_table(spark, data_dir, "products")).withColumn(
+        "category", P.trimmed(P.fields("line"), 2))
+    named = lookup(equi_join(sold, paid, ["order_id"]), F.col("product_id"), dim, "product_id",
+                   "category", "category", NO_PRODUCT_TEXT)
+    return named.groupBy("day", "category").agg(
+        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("items"),
+        F.sum(F.col("qty").cast("bigint")).alias("units"), F.sum("amount").alias("revenue"))
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 PRODUCTS_LATEST_SQL = """
 SELECT product_id, arg_max(line, loaded_seq) AS line, max(loaded_seq) AS loaded_seq
@@ -144,3 +167,21 @@ r AS (SELECT order_id, count(*) FILTER (WHERE status = '1') AS creations,
 SELECT coalesce(l.order_id, r.order_id) AS order_id, l.items, r.creations, r.payments
 FROM l FULL JOIN r ON l.order_id = r.order_id
 """
+
+CATEGORY_SALES_DAILY_SQL = CREATION_OUTCOMES_SQL + ", " + ITEMS_CTES + """,
+numbered AS (
+  SELECT i.*, trim(string_split(m.value, ',')[1]) AS item_no, m.broker_ts
+  FROM items i JOIN imsg m USING (topic_partition, msg_offset)),
+sold AS (
+  SELECT DISTINCT ON (item_no) * FROM numbered
+  ORDER BY item_no, broker_ts, topic_partition, msg_offset),
+paid AS (
+  SELECT order_id, CAST(min(paid_time) AS DATE) AS day FROM outcome WHERE matched GROUP BY 1),
+dim AS (
+  SELECT product_id, trim(string_split(arg_max(line, loaded_seq), ',')[3]) AS category
+  FROM products GROUP BY 1)
+SELECT day, coalesce(category, '暂时没有值') AS category, count(DISTINCT order_id) AS orders,
+       count(*) AS items, sum(qty) AS units, CAST(sum(amount) AS DECIMAL(28,2)) AS revenue
+FROM sold JOIN paid USING (order_id) LEFT JOIN dim USING (product_id)
+GROUP BY 1, 2
+"""

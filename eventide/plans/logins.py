@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parse import utc_day
+from eventide.functions.parse import bucket_of, utc_day
 from eventide.functions.records import TOPIC_KEY, parse_logins
-from eventide.operators import patterns
+from eventide.operators import patterns, scans
 from eventide.session import run_dir, use_utc
 from eventide.sinks.files import write_routed
 from eventide.sources.tables import distinct_messages, read_table
 
 IP_CHANGE_WITHIN_SECONDS = 120
+SESSION_GAP_SECONDS = 1800
+SCAN_BUCKET_SECONDS = 600
 TIES = ["topic_partition", "msg_offset"]
 PARSED_COLUMNS = ["topic_partition", "msg_offset", "broker_ts", "valid", "ip", "username",
                   "url", "login_time"]
@@ -97,6 +99,31 @@ def topic_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(b)
 
 
+def sessions_of(logins: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions over already parsed, valid logins: a gap of ``gap_seconds`` ends one.
+
+    The starts are counted with a scan in time buckets, so a user who never pauses is
+    still spread over tasks, whatever the length of the session.
+    """
+    order = ["login_time", *TIES]
+    bucket = bucket_of("login_time", SCAN_BUCKET_SECONDS)
+    rows = scans.neighbour(logins.select("username", "ip", *order), ["username"], order, bucket,
+                           ["login_time"])
+    gap = F.unix_micros("login_time") - F.unix_micros("prev.login_time")
+    begins = F.coalesce((gap >= gap_seconds * 1_000_000).cast("bigint"), F.lit(1))
+    numbered = scans.running(rows.withColumn("begins", begins), ["username"], order, bucket,
+                             {"session": ("sum", F.col("begins"))})
+    return numbered.groupBy("username", "session").agg(
+        F.min("login_time").alias("session_start"), F.max("login_time").alias("session_end"),
+        F.count(F.lit(1)).alias("logins"), F.count_distinct("ip").alias("ips")).drop("session")
+
+
+def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's logins grouped into sessions that end after 30 minutes without one."""
+    use_utc(spark)
+    return sessions_of(parsed_logins(read_table(spark, data_dir, "login_lines")))
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 LOGINS_PARSED_SQL = r"""
 WITH msg AS (SELECT DISTINCT ON (topic_partition, msg_offset) * FROM login_lines),
@@ -149,3 +176,17 @@ DISTINCT_MESSAGES_SQL = "SELECT DISTINCT * FROM login_lines"
 TOPIC_UNION_SQL = """
 SELECT value FROM login_lines UNION ALL SELECT value FROM order_lines
 """
+
+SESSIONS_SQL = LOGINS_PARSED_SQL + """,
+steps AS (
+  SELECT *, lag(login_time) OVER (PARTITION BY username
+                                  ORDER BY login_time, topic_partition, msg_offset) AS before
+  FROM logins),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE before IS NULL OR login_time - before >= INTERVAL 30 MINUTE)
+            OVER (PARTITION BY username ORDER BY login_time, topic_partition, msg_offset) AS no
+  FROM steps)
+SELECT username, min(login_time) AS session_start, max(login_time) AS session_end,
+       count(*) AS logins, count(DISTINCT ip) AS ips
+FROM numbered GROUP BY username, no
+"""

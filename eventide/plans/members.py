@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from eventide.functions.records import parse_members
 from eventide.operators.changelog import retract_log
+from eventide.operators.relational import equi_join, latest_by
 from eventide.session import run_dir
 from eventide.sinks import stores
 from eventide.sinks.files import write_delimited
+from eventide.sources.cells import latest_cells
 from eventide.sources.tables import read_table
 
 FILE_ORDER = ["file_name", "line_no"]
-MEMBER_SCHEMA = "file_name string, line_no bigint, id bigint, name string, age int"
 
 
 def parsed_members(member_csv_lines: DataFrame) -> DataFrame:
@@ -97,6 +98,25 @@ def profile_put(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap.select("row_key", "family", "qualifier", "value")
 
 
+def profile_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names and ages that differ between the member files and the profile store."""
+    m = latest_by(parsed_members(read_table(spark, data_dir, "member_csv_lines")), ["id"],
+                  FILE_ORDER, ["name", "age"])
+    number = F.col("id").cast("string")
+    key = F.when(F.length(number) < 12, F.lpad(number, 12, "0")).otherwise(number)
+    fields = F.create_map(F.lit("name"), F.col("name"), F.lit("age"), F.col("age").cast("string"))
+    expected = m.select(key.alias("row_key"), F.explode(fields).alias("qualifier", "csv_value"))
+    cells = read_table(spark, data_dir, "profile_cells").where(
+        F.col("qualifier").isin("name", "age"))
+    stored = latest_cells(cells, "f1").select("row_key", "qualifier",
+                                              F.col("value").alias("stored_value"))
+    status = (F.when(F.col("stored_value").isNull(), "not_stored")
+              .when(F.col("csv_value").isNull(), "not_in_csv").otherwise("different"))
+    return (equi_join(expected, stored, ["row_key", "qualifier"], "full")
+            .where(~F.col("csv_value").eqNullSafe(F.col("stored_value")))
+            .select("row_key", "qualifier", "csv_value", "stored_value", status.alias("status")))
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 MEMBERS_PARSED_SQL = r"""
 WITH l AS (
@@ -149,3 +169,21 @@ cells AS (
 SELECT row_key, 'f1' AS family, qualifier, arg_max(value, (file_name, line_no)) AS value
 FROM cells GROUP BY row_key, qualifier
 """
+
+PROFILE_AUDIT_SQL = MEMBERS_PARSED_SQL + """,
+latest AS (SELECT DISTINCT ON (id) * FROM members ORDER BY id, file_name DESC, line_no DESC),
+wide AS (
+  SELECT CASE WHEN length(id::VARCHAR) < 12 THEN lpad(id::VARCHAR, 12, '0') ELSE id::VARCHAR END
+         AS row_key, name, age FROM latest),
+csv AS (
+  SELECT row_key, 'name' AS qualifier, name AS csv_value FROM wide
+  UNION ALL SELECT row_key, 'age', age::VARCHAR FROM wide),
+store AS (
+  SELECT row_key, qualifier, decode(arg_max(value, version)) AS stored_value
+  FROM profile_cells WHERE family = 'f1' AND qualifier IN ('name', 'age') GROUP BY 1, 2)
+SELECT row_key, qualifier, csv_value, stored_value,
+       CASE WHEN stored_value IS NULL THEN 'not_stored' WHEN csv_value IS NULL THEN 'not_in_csv'
+            ELSE 'different' END AS status
+FROM csv FULL JOIN store USING (row_key, qualifier)
+WHERE csv_value IS DISTINCT FROM stored_value
+"""

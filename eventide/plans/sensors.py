@@ -251,6 +251,23 @@ def connect_logs_and_temperatures(spark: SparkSession, data_dir: str) -> DataFra
     return logs.unionByName(temps)
 
 
+def sliding_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the highest temperature in 1-minute windows sliding by 10 seconds.
+
+    Readings are reduced to one maximum per 10 seconds first, so only those are copied
+    into the six windows they lie in. Repeated messages cannot change a maximum.
+    """
+    use_utc(spark)
+    v = parse_sensors(read_table(spark, data_dir, "sensor_readings")).where("valid")
+    panes = v.groupBy("sensor_mac", F.window("read_time", "10 seconds").start.alias("pane")).agg(
+        F.max("temp").alias("temp"))
+    starts = F.expr("sequence(pane - interval 50 seconds, pane, interval 10 seconds)")
+    return (panes.select("sensor_mac", F.explode(starts).alias("window_start"), "temp")
+            .groupBy("sensor_mac", "window_start").agg(F.max("temp").alias("temp_max"))
+            .select("sensor_mac", "window_start",
+                    F.expr("window_start + interval 60 seconds").alias("window_end"), "temp_max"))
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 READINGS_TYPED_SQL = r"""
 WITH msg AS (SELECT DISTINCT ON (topic_partition, msg_offset) * FROM sensor_readings),
@@ -383,3 +400,13 @@ SELECT * FROM sensor_readings
 WHERE regexp_full_match(trim(temperature), '[+-]?\d+')
   AND TRY_CAST(trim(temperature) AS INTEGER) >= 40
 """
+
+SLIDING_PEAKS_SQL = READINGS_TYPED_SQL + """,
+hits AS (
+  SELECT sensor_mac, temp, unnest(range(epoch(read_time)::BIGINT // 10 * 10 - 50,
+                                        epoch(read_time)::BIGINT + 1, 10)) AS s
+  FROM valid_rows)
+SELECT sensor_mac, make_timestamp(s * 1000000) AS window_start,
+       make_timestamp((s + 60) * 1000000) AS window_end, max(temp) AS temp_max
+FROM hits GROUP BY sensor_mac, s
+"""

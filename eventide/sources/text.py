@@ -1,24 +1,27 @@
-"""Text sources: lines of files, CSV files read as whole lines, and line streams."""
+"""Text sources: numbered lines of files, and line streams."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files at ``path``: ``file_name, value``."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"),
-                                        "value")
+from eventide.operators.scans import running
 
 
-def csv_lines_scan(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files read as whole lines (``value``), for typed parsing by the caller.
+def text_scan(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files at ``path``: ``file_path, line_no`` (from 1), ``value``.
 
-    Reading lines rather than letting the CSV reader drop malformed rows keeps the
-    choice of bad rows independent of the columns a query selects.
+    Large files are read in blocks. Lines are numbered within their block and the lines of
+    earlier blocks are added, so no task has to see a whole file. The log jobs take this
+    table as it is; the member jobs call ``file_path`` ``file_name``.
     """
-    return text_scan(spark, path)
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), "value")
+    numbered = running(lines, ["file_path"], ["place"], F.col("block"),
+                       {"line_no": ("count", F.lit(1))})
+    return numbered.select("file_path", "line_no", "value")
 
 
 def line_stream(spark: SparkSession, folder: str) -> DataFrame:

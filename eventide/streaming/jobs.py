@@ -1,7 +1,8 @@
 """Continuous forms of the jobs, each restartable from its checkpoint folder.
 
 Every ``*_stream`` function reads a topic table of the data folder as a stream of
-landed files, processes what has landed and returns the job's output table. The
+landed files, processes what has landed and returns the job's output table. Called again
+with the same ``base`` folder, it goes on where the last call stopped. The
 library functions taking a streaming DataFrame and a base folder (``*_job``)
 are what a deployment wires to its own source (for example the Kafka source of
 :mod:`eventide.sources.kafka`) and its own trigger.
@@ -51,11 +52,12 @@ def ip_change_job(base: str) -> PatternStream:
         compute=compute, outputs={"alerts": ALERT_COLUMNS}, base=base)
 
 
-def login_ip_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_ip_change_stream(spark: SparkSession, data_dir: str,
+                           base: str | None = None) -> DataFrame:
     """IP-change alerts over the login topic with a 5 s disorder bound."""
     use_utc(spark)
-    job = ip_change_job(run_dir(spark, "login_ip_change_stream"))
-    patterns.run(spark, runner.topic_stream(spark, data_dir, "login_lines"), job)
+    job = ip_change_job(base or run_dir(spark, "login_ip_change_stream"))
+    patterns.run(runner.topic_stream(spark, data_dir, "login_lines"), job)
     return job.result(spark, "alerts")
 
 
@@ -86,12 +88,13 @@ def order_timeout_job(base: str) -> PatternStream:
         base=base)
 
 
-def order_timeout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_timeout_stream(spark: SparkSession, data_dir: str,
+                         base: str | None = None) -> DataFrame:
     """Creations matched to payments within 15 minutes on the order topic: paid
     orders and timed-out orders go to two output tables; both are returned."""
     use_utc(spark)
-    job = order_timeout_job(run_dir(spark, "order_timeout_stream"))
-    patterns.run(spark, runner.topic_stream(spark, data_dir, "order_lines"), job)
+    job = order_timeout_job(base or run_dir(spark, "order_timeout_stream"))
+    patterns.run(runner.topic_stream(spark, data_dir, "order_lines"), job)
     return job.result(spark, "paid").unionByName(job.result(spark, "timeout"))
 
 
@@ -122,11 +125,12 @@ def overheat_job(base: str) -> PatternStream:
         keep_filter=hot_only)
 
 
-def sensor_overheat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_overheat_stream(spark: SparkSession, data_dir: str,
+                           base: str | None = None) -> DataFrame:
     """Overheat alarm counts from the sensor topic; event times must ascend."""
     use_utc(spark)
-    job = overheat_job(run_dir(spark, "sensor_overheat_stream"))
-    patterns.run(spark, runner.topic_stream(spark, data_dir, "sensor_readings"), job)
+    job = overheat_job(base or run_dir(spark, "sensor_overheat_stream"))
+    patterns.run(runner.topic_stream(spark, data_dir, "sensor_readings"), job)
     return job.result(spark, "alarms")
 
 
@@ -197,10 +201,11 @@ class RunningStream:
         rows.unpersist()
 
 
-def sensor_running_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_running_stream(spark: SparkSession, data_dir: str,
+                          base: str | None = None) -> DataFrame:
     """Per-sensor running count, sum and mean of temperature on the sensor topic."""
     use_utc(spark)
-    base = run_dir(spark, "sensor_running_stream")
+    base = base or run_dir(spark, "sensor_running_stream")
 
     def prepare(batch: DataFrame) -> DataFrame:
         return sensor_plans.with_temperature(batch).select(
@@ -221,28 +226,26 @@ def sensor_running_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "sensor_mac", *TOPIC_KEY, "temperature", "n", "running_sum", "running_avg")
 
 
-def running_word_count_stream(spark: SparkSession, data_dir: str,
-                              word: str = "hello") -> DataFrame:
-    """Running word count over log lines mentioning ``word``, with per-word totals
-    carried between micro-batches (lines arrive in file order)."""
-    base = run_dir(spark, "running_word_count_stream")
+def running_word_count_stream(spark: SparkSession, data_dir: str, word: str = "hello",
+                              base: str | None = None) -> DataFrame:
+    """Running word count over log lines that mention ``word``, in file order.
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        kept = batch.where(F.col("value").contains(F.lit(word)))
-        return log_plans.tokens_of(kept).withColumnRenamed("token", "word")
+    Lines may land in any order, so a count is only known for the lines landed so far. Each
+    batch stores its words with their places; counts are taken over all stored words when
+    the result is read, which corrects them when earlier lines arrive later.
+    """
+    base = base or run_dir(spark, "running_word_count_stream")
 
-    job = RunningStream(
-        base, "word", ["file_path", "line_no", "pos"],
-        lambda: F.struct(F.col("file_path"), F.floor(F.col("line_no") / F.lit(
-            log_plans.LINES_PER_BUCKET)).cast("bigint")),
-        None, prepare,
-        ["file_path", "line_no", "pos", "word", F.col("n").alias("count_so_far")])
-    q = runner.run_available(runner.topic_stream(spark, data_dir, "app_log_lines"),
-                             job.process, f"{base}/checkpoint")
-    q.awaitTermination()
-    return runner.read_outputs(
-        spark, f"{base}/out", "file_path string, line_no bigint, pos int, word string, "
-        "count_so_far bigint").select("file_path", "line_no", "pos", "word", "count_so_far")
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        runner.write_once(log_plans.words_of(batch, word),
+                          runner.batch_path(f"{base}/words", batch_id))
+
+    runner.run_available(runner.topic_stream(spark, data_dir, "app_log_lines"), keep,
+                         f"{base}/checkpoint").awaitTermination()
+    words = runner.read_outputs(spark, f"{base}/words",
+                                "file_path string, line_no bigint, pos int, word string")
+    return log_plans.running_counts_of(
+        words.select("file_path", "line_no", "pos", "word").distinct())
 
 
 # Ad windows with allowed lateness and hourly distinct devices ------------------
@@ -358,17 +361,18 @@ class AdWindowStream:
         runner.write_once(devices.where(~closed), runner.batch_path(f"{sb}/open", batch_id))
         devices.unpersist()
 
-    def finish(self, spark: SparkSession) -> None:
-        """Close every open window: the input is complete."""
-        sb = f"{self.base}/state"
-        done = runner.completed_batches(spark, f"{sb}/clock")
+    def result(self, spark: SparkSession) -> DataFrame:
+        """Closed windows and, as they stand, those still open after the last batch."""
+        schema = HOURLY_COLUMNS if self.hourly else WINDOW_COUNT_COLUMNS
+        closed = runner.read_outputs(spark, f"{self.base}/out", schema)
+        done = runner.completed_batches(spark, f"{self.base}/state/clock")
         if not done:
-            return
-        still = spark.read.parquet(runner.batch_path(f"{sb}/open", done[-1]))
+            return closed
+        still = spark.read.parquet(runner.batch_path(f"{self.base}/state/open", done[-1]))
         if self.hourly:
             still = (still.groupBy("ad_id", "hour_start", "hour_end")
                      .agg(F.count(F.lit(1)).alias("devices"), F.sum("views").alias("views")))
-        runner.write_once(still, f"{self.base}/out/{runner.BATCH_PREFIX}end")
+        return closed.select(*still.columns).unionByName(still)
 
 
 WINDOW_COUNT_COLUMNS = ("ad_id int, window_start timestamp, window_end timestamp, "
@@ -377,29 +381,29 @@ HOURLY_COLUMNS = ("ad_id int, hour_start timestamp, hour_end timestamp, devices
                   "views bigint")
 
 
-def ad_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_window_stream(spark: SparkSession, data_dir: str,
+                     base: str | None = None) -> DataFrame:
     """Streaming 10-second ad window counts with allowed lateness; late views go to a
     side table. Returns the final window counts."""
     use_utc(spark)
-    job = AdWindowStream(run_dir(spark, "ad_window_stream"))
+    job = AdWindowStream(base or run_dir(spark, "ad_window_stream"))
     q = runner.run_available(runner.topic_stream(spark, data_dir, "ad_lines"), job.process,
                              f"{job.base}/checkpoint")
     q.awaitTermination()
-    job.finish(spark)
-    return runner.read_outputs(spark, f"{job.base}/out", WINDOW_COUNT_COLUMNS).select(
+    return job.result(spark).select(
         "ad_id", "window_start", "window_end", "views", "allowed_views")
 
 
-def ad_hourly_distinct_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_hourly_distinct_stream(spark: SparkSession, data_dir: str,
+                              base: str | None = None) -> DataFrame:
     """Streaming distinct devices per ad and hour with a one-minute watermark."""
     use_utc(spark)
-    job = AdWindowStream(run_dir(spark, "ad_hourly_distinct_stream"), delay_seconds=60,
+    job = AdWindowStream(base or run_dir(spark, "ad_hourly_distinct_stream"), delay_seconds=60,
                          hourly=True)
     q = runner.run_available(runner.topic_stream(spark, data_dir, "ad_lines"), job.process,
                              f"{job.base}/checkpoint")
     q.awaitTermination()
-    job.finish(spark)
-    return runner.read_outputs(spark, f"{job.base}/out", HOURLY_COLUMNS).select(
+    return job.result(spark).select(
         "ad_id", "hour_start", "hour_end", "devices", "views")
 
 

@@ -15,8 +15,8 @@ Per micro-batch the step
 3. emits each result once, in the batch where its ``final time`` first falls
    behind ``W``: from then on no row that could change it can arrive.
 
-When a finite input is exhausted, :meth:`PatternStream.finish` emits what is still
-pending, as the end of the input closes every pattern. All writes are once per
+The end of a finite input closes every pattern: :meth:`PatternStream.result` adds what is
+still pending to the results, without storing it. All writes are once per
 batch id (see :mod:`eventide.streaming.runner`), so restarts neither lose nor
 repeat results.
 """
@@ -127,40 +127,33 @@ class PatternStream:
         for df in (emitted, rows, parsed):
             df.unpersist()
 
-    def finish(self, spark: SparkSession) -> None:
-        """Emit every pending result: the input is complete, so all patterns close."""
+    def pending(self, spark: SparkSession) -> DataFrame | None:
+        """Results that later rows could still change, as if the input ended here."""
         done = runner.completed_batches(spark, f"{self.state_dir}/clock")
         if not done:
-            return
-        last = done[-1]
-        max_us, _, rows = self._load_state(spark, last + 1)
+            return None
+        max_us, _, rows = self._load_state(spark, done[-1] + 1)
         results = self.compute(rows)
         w = self._threshold(max_us)
-        pending = results if w is None else results.where(
-            F.unix_micros(FINAL_TIME) >= F.lit(w))
-        for route, cols in self.outputs.items():
-            runner.write_once(pending.where(F.col(ROUTE) == route).selectExpr(*_names(cols)),
-                              f"{self.output_dir(route)}/{runner.BATCH_PREFIX}end")
+        return results if w is None else results.where(F.unix_micros(FINAL_TIME) >= F.lit(w))
+
+    def result(self, spark: SparkSession, route: str, ended: bool = True) -> DataFrame:
+        """The results on ``route``; with ``ended`` also those pending at the end of the input.
 
-    def result(self, spark: SparkSession, route: str) -> DataFrame:
-        """Everything emitted on ``route`` so far."""
-        cols = self.outputs[route]
-        return runner.read_outputs(spark, self.output_dir(route), cols).selectExpr(*_names(cols))
+        Pending results are never stored, so a later run over more input settles them.
+        """
+        names = _names(self.outputs[route])
+        final = runner.read_outputs(spark, self.output_dir(route), self.outputs[route]).selectExpr(
+            *names)
+        rest = self.pending(spark) if ended else None
+        return final if rest is None else final.unionByName(
+            rest.where(F.col(ROUTE) == route).selectExpr(*names))
 
 
 def _names(schema: str) -> list[str]:
     return [part.strip().split(" ")[0] for part in schema.split(",")]
 
 
-def run(spark: SparkSession, source: DataFrame, job: PatternStream,
-        finish: bool = True) -> None:
-    """Process everything that has landed in ``source``, then close pending patterns
-    when ``finish`` (a finite input)."""
-    q = runner.run_available(source, job.process, f"{job.base}/checkpoint")
-    q.awaitTermination()
-    if finish:
-        job.finish(spark)
-
-
-def key_cols() -> list[str]:
-    return list(TOPIC_KEY)
+def run(source: DataFrame, job: PatternStream) -> None:
+    """Process everything that has landed in ``source`` since the job's last run."""
+    runner.run_available(source, job.process, f"{job.base}/checkpoint").awaitTermination()

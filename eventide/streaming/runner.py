@@ -29,15 +29,15 @@ def topic_stream(spark: SparkSession, data_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic table of the data folder read as a stream of landed files.
 
-    New files matching the table's file name are picked up as they land; with
-    ``max_files_per_trigger`` each micro-batch takes at most that many files.
+    The table may be one file or a folder, in which new files are picked up as they land;
+    with ``max_files_per_trigger`` each micro-batch takes at most that many files.
     """
-    schema = spark.read.parquet(table_path(data_dir, table)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}.parquet"))
+    path = table_path(data_dir, table)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # Only as a pattern may the path of a stream name a single file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema,
@@ -106,6 +106,6 @@ def run_available(source: DataFrame, on_batch: Callable[[DataFrame, int], None],
 
 def read_outputs(spark: SparkSession, base: str, schema: str) -> DataFrame:
     """All completed batch outputs below ``base`` as one table (empty when none)."""
-    if not completed_batches(spark, base) and not path_exists(spark, f"{base}/{BATCH_PREFIX}end"):
+    if not completed_batches(spark, base):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(base)

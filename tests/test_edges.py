@@ -53,3 +53,18 @@ def test_ingest_keeps_partitions_that_land_apart(spark, data_root):
     wanted = table.select("topic_partition", "msg_offset").distinct()
     assert landed.count() == wanted.count()
     assert wanted.exceptAll(landed).count() == 0
+
+
+def test_lines_of_text_files_are_numbered_across_blocks(spark, tmp_path):
+    from eventide.sources.text import text_scan
+
+    for name, count in (("a.log", 500), ("b.log", 3)):
+        (tmp_path / name).write_text("".join(f"{name} line {i + 1}\n" for i in range(count)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = text_scan(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(rows) == 503
+    assert all(r.value == f"{r.file_path.rsplit('/', 1)[1]} line {r.line_no}" for r in rows)

@@ -54,13 +54,13 @@ def test_running_sum_on_every_row(spark):
 
 
 def test_running_word_count_over_hello_lines(spark):
-    from eventide.plans.logs import running_word_count_of
+    from eventide.plans.logs import running_counts_of, words_of
 
     lines = ["hello world", "test spark", "abc hello", "abcd hello", "hell fink"]
     df = spark.createDataFrame([("f", i + 1, v) for i, v in enumerate(lines)],
                                "file_path string, line_no bigint, value string")
     got = [(r.word, r.count_so_far) for r in
-           running_word_count_of(df).orderBy("line_no", "pos").collect()]
+           running_counts_of(words_of(df)).orderBy("line_no", "pos").collect()]
     assert got == [("hello", 1), ("world", 1), ("abc", 1), ("hello", 2), ("abcd", 1),
                    ("hello", 3)]
 

@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import ads, catalog, logins, logs, members, orders, profiles, sensors
+from eventide.plans import ads, catalog, logins, logs, members, orders, profiles, sensors, topics
 from eventide.streaming import jobs as streams
 from tests.compare import diff, duck
 
@@ -72,6 +72,12 @@ CASES = [
     (catalog.items_with_orders, catalog.ITEMS_WITH_ORDERS_SQL),
     (catalog.items_orders_full_join, catalog.ITEMS_ORDERS_FULL_JOIN_SQL),
     (catalog.item_totals, catalog.ITEM_TOTALS_SQL),
+    (logins.sessions, logins.SESSIONS_SQL),
+    (sensors.sliding_peaks, sensors.SLIDING_PEAKS_SQL),
+    (catalog.category_sales_daily, catalog.CATEGORY_SALES_DAILY_SQL),
+    (logs.error_incidents, logs.ERROR_INCIDENTS_SQL),
+    (members.profile_audit, members.PROFILE_AUDIT_SQL),
+    (topics.quality_daily, topics.QUALITY_DAILY_SQL),
     (streams.login_ip_change_stream, streams.IP_CHANGE_STREAM_SQL),
     (streams.order_timeout_stream, streams.ORDER_TIMEOUT_STREAM_SQL),
     (streams.sensor_overheat_stream, streams.OVERHEAT_STREAM_SQL),

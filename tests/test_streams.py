@@ -17,6 +17,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.plans import logins as login_plans
+from eventide.plans import logs
 from eventide.streaming import jobs, patterns, runner
 from tests.compare import diff
 
@@ -71,7 +72,6 @@ def test_ip_change_stream_over_batches_with_restart(spark, sf, tmp_path):
     table = spark.read.parquet(os.path.join(sf, "login_lines.parquet"))
     job = jobs.ip_change_job(str(tmp_path / "ip"))
     run_twice(spark, job, table, table.schema)
-    job.finish(spark)
     got = job.result(spark, "alerts")
     assert not diff(got, sf, jobs.IP_CHANGE_STREAM_SQL)
 
@@ -80,7 +80,6 @@ def test_order_timeout_stream_over_batches(spark, sf, tmp_path):
     table = spark.read.parquet(os.path.join(sf, "order_lines.parquet"))
     job = jobs.order_timeout_job(str(tmp_path / "orders"))
     run_twice(spark, job, table, table.schema, parts=5, first=3)
-    job.finish(spark)
     got = job.result(spark, "paid").unionByName(job.result(spark, "timeout"))
     assert not diff(got, sf, jobs.ORDER_TIMEOUT_STREAM_SQL)
 
@@ -89,7 +88,6 @@ def test_overheat_stream_over_batches(spark, sf, tmp_path):
     table = spark.read.parquet(os.path.join(sf, "sensor_readings.parquet"))
     job = jobs.overheat_job(str(tmp_path / "heat"))
     run_twice(spark, job, table, table.schema)
-    job.finish(spark)
     assert not diff(job.result(spark, "alarms"), sf, jobs.OVERHEAT_STREAM_SQL)
 
 
@@ -99,8 +97,7 @@ def test_ad_window_stream_over_batches(spark, sf, tmp_path):
     table = spark.read.parquet(os.path.join(sf, "ad_lines.parquet"))
     job = jobs.AdWindowStream(str(tmp_path / "ads"))
     run_twice(spark, job, table, table.schema)
-    job.finish(spark)
-    out = runner.read_outputs(spark, f"{job.base}/out", jobs.WINDOW_COUNT_COLUMNS)
+    out = job.result(spark)
     assert not diff(out.select("ad_id", "window_start", "window_end", "views",
                                "allowed_views"), sf, ads.WINDOW_COUNTS_ALLOWED_SQL)
     late = spark.read.parquet(f"{job.base}/late")
@@ -159,3 +156,32 @@ def test_login_append_stream_restart(spark, sf, tmp_path):
     assert not diff(got, sf, jobs.LOGIN_APPEND_STREAM_SQL)
     assert login_plans.LOGINS_PARSED_SQL
     assert patterns.FINAL_TIME
+
+
+def parts_of(table, folder, conditions, name):
+    """One data folder per condition, each with the rows of ``table`` that meet it."""
+    folders = [str(folder / f"part{i}") for i in range(len(conditions))]
+    for path, condition in zip(folders, conditions):
+        table.where(condition).coalesce(1).write.parquet(f"{path}/{name}.parquet")
+    return folders
+
+
+def test_word_counts_are_corrected_when_earlier_lines_land_later(spark, sf, tmp_path):
+    table = spark.read.parquet(os.path.join(sf, "app_log_lines.parquet"))
+    folders = parts_of(table, tmp_path, ["line_no % 3 = 2", "line_no % 3 = 1", "line_no % 3 = 0"],
+                       "app_log_lines")
+    for folder in folders:
+        got = jobs.running_word_count_stream(spark, folder, base=str(tmp_path / "words"))
+        assert got.count() > 0
+    assert not diff(got, sf, logs.RUNNING_WORD_COUNT_SQL)
+
+
+def test_reading_an_order_stream_between_runs_changes_nothing(spark, sf, tmp_path):
+    table = spark.read.parquet(os.path.join(sf, "order_lines.parquet"))
+    middle = "timestamp'2026-03-05 12:00:00'"
+    folders = parts_of(table, tmp_path, [f"broker_ts < {middle}", f"broker_ts >= {middle}"],
+                       "order_lines")
+    for folder in folders:
+        got = jobs.order_timeout_stream(spark, folder, base=str(tmp_path / "orders"))
+        assert got.count() > 0
+    assert not diff(got, sf, jobs.ORDER_TIMEOUT_STREAM_SQL)
