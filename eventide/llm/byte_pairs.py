@@ -13,6 +13,7 @@ import base64
 import heapq
 import os
 import uuid
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -172,17 +173,17 @@ class Encoder:
         for at in range(0, len(texts), SLICE):
             whole = texts[at:at + SLICE].to_pylist()
             words = [t.split(" ") for t in whole]
+            firsts = self.ids_of([rest.pop(0) for rest in words])
             if len(self.known) > MOST_KNOWN:
                 self.known, self.older = {}, self.known
-            new = {w for rest in words for w in rest[1:] if w not in self.known}
+            new = set(chain.from_iterable(words)).difference(self.known)
             met_again = new & self.older.keys()
             self.known.update((w, self.older[w]) for w in met_again)
             new = [w for w in new - met_again if w and not w[0].isspace()]
             self.known.update(zip(new, self.ids_of([" " + w for w in new])))
-            firsts = self.ids_of([rest[0] for rest in words])
             for text, rest, first in zip(whole, words, firsts):
                 try:
-                    packed.append(first + b"".join([self.known[w] for w in rest[1:]]))
+                    packed.append(first + b"".join(map(self.known.__getitem__, rest)))
                 except KeyError:
                     packed += self.ids_of([text])
         ids = np.frombuffer(b"".join(packed), dtype=np.int32)
@@ -191,6 +192,8 @@ class Encoder:
 
 #: Encoders of this Python worker, by the key of the shared ranks.
 _encoders: dict[str, Encoder] = {}
+#: Likewise, the bytes of each token id.
+_tokens: dict[str, dict[int, bytes]] = {}
 
 
 class SharedRanks:
@@ -216,11 +219,13 @@ def encode(text: Column, ranks: SharedRanks) -> Column:
 
 def decode(ids: Column, ranks: SharedRanks) -> Column:
     """The bytes that token ids stand for; null lists count as empty."""
-    sent = ranks.sent
+    key, sent = ranks.key, ranks.sent
 
     def texts(lists: pa.Array) -> pa.Array:
-        by_rank = {rank: token for token, rank in sent.value.items()}
-        return pa.array([b"".join([by_rank[i] for i in row.values.to_numpy().tolist()])
+        if key not in _tokens:
+            _tokens[key] = {rank: token for token, rank in sent.value.items()}
+        token_of = _tokens[key].__getitem__
+        return pa.array([b"".join(map(token_of, row.values.to_numpy().tolist()))
                          for row in lists], pa.binary())
 
     return F.arrow_udf(texts, "binary")(F.coalesce(ids, F.array().cast("array<int>")))

@@ -110,8 +110,8 @@ class LineField:
             rate: float = 0.2, decay: float = 1e-3) -> LineField:
         """Maximise the likelihood of texts whose lines all have the text's label.
 
-        Long texts are cut into stretches of lines. Rare labels count as much as frequent ones. Gradients come from the forward and
-        backward sums over all texts at once.
+        Long texts are cut into stretches of lines. Rare labels count as much as frequent
+        ones. Gradients come from the forward and backward sums over all texts at once.
         """
         known = [(x[i:i + STRETCH], y) for x, y in zip(texts, labels)
                  for i in range(0, len(x), STRETCH)]
