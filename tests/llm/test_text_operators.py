@@ -176,6 +176,35 @@ def test_personal_data_matches_the_plain_patterns(spark):
         assert spans == wanted
 
 
+def test_contexts_of_seeds_bring_up_identifiers_in_other_layouts(spark):
+    """All numbers and addresses are made up for this test."""
+    seeds = [f"Please call +1 (017) 555-77{n} soon." for n in range(10, 18)]
+    seeds += [f"Our host 10.0.0.{n} is up." for n in range(6)] + [
+        f"Please write to a{n}@b.example.org soon." for n in range(6)]
+    planted = [("call 555-1234", "phone"), ("Do call 030 1234567 at 5", "phone"),
+               ("call (020) 7946 0958, 06 12 34 56 78", "phone"), ("a host fe80::1:2 fell", "ip"),
+               ("write to jane@localhost now", "email"), ("write to jo [at] b.org now", "email"),
+               ("call 10.0.0.9 030 7654321", "phone"),
+               ("invoice 20301234 is due", None), ("host 555-1299", None), ("call AB12345678", None)]
+    texts = seeds + [t for t, _ in planted]
+    found = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    more = {}
+    for r in found.collect():
+        base = [s.split(":")[0] for s in r.base_spans.split(",")]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [
+            base.count(k) for k in ("email", "ip", "card", "phone")]
+        spans = set(r.spans.split(",")) - set(r.base_spans.split(","))
+        more[texts[r.doc_id]] = sorted((k, texts[r.doc_id][int(a):int(b)]) for k, a, b in (
+            s.split(":") for s in spans if s))
+    assert not any(more[t] for t in seeds)
+    wanted = ["555-1234", "030 1234567", None, "fe80::1:2", "jane@localhost", "jo [at] b.org", "030 7654321"]
+    for (text, kind), span in zip(planted, wanted + [None] * 3):
+        if span:
+            assert more[text] == [(kind, span)]
+    assert more[planted[2][0]] == [("phone", "(020) 7946 0958"), ("phone", "06 12 34 56 78")]
+    assert not any(more[t] for t, kind in planted if kind is None)
+
+
 def test_url_rules(spark):
     rules = UrlRules(spark, [("org", "/", "allow"), ("b.org", "/x", "block")])
     urls = ["http://A.B.org/xy?q", "http://b.org/y", "https://ab.org/x", "b.org/x", None, "http://org"]
