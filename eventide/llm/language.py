@@ -22,7 +22,6 @@ DIMENSIONS = 1 << 15
 LENGTHS = (2, 3, 4)
 LANDMARKS = 200
 TRAINING_DOCUMENTS = 2_000
-TRAINING_CHARS = 20_000
 RIDGE = 0.01
 UNKNOWN = "und"
 BATCH = 64
@@ -80,9 +79,8 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang", most: int = TRAINING_DOCUMENTS,
-                  most_chars: int = TRAINING_CHARS) -> LanguageModel:
-    """Learn from at most ``most`` documents of up to ``most_chars`` characters.
+                  lang_col: str = "lang", most: int = TRAINING_DOCUMENTS) -> LanguageModel:
+    """Learn from at most ``most`` documents of any length.
 
     Rare languages are taken first, so that each has its share of the sample. Only hashed
     n-gram rows reach the driver. Without labelled texts nothing is learned.
@@ -97,8 +95,7 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     own = with_package(docs).select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"),
                                     F.col(text_col).alias("text"))
-    usable = own.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-                       & (F.length("text") <= most_chars))
+    usable = own.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r[0]: r[1] for r in usable.groupBy("lang").count().orderBy("count", "lang")
               .limit(most).collect()}
     if not counts:

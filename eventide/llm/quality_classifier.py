@@ -21,7 +21,6 @@ from eventide.llm.common import sample_rows, text_bytes, with_package
 
 BITS = 18
 TRAINING_DOCUMENTS = 4_000
-TRAINING_CHARS = 20_000
 PENALTY = 1.0
 EPOCHS = 20
 
@@ -52,6 +51,22 @@ def indicators(text: bytes) -> np.ndarray:
     return np.flatnonzero(found)
 
 
+def packed(places: np.ndarray) -> bytes:
+    """Sorted places as numbers, or as one bit for each possible place where that is shorter."""
+    if 4 * len(places) < (1 << BITS) // 8:
+        return places.astype(np.int32).tobytes()
+    bits = np.zeros(1 << BITS, dtype=bool)
+    bits[places] = True
+    return np.packbits(bits).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The places that ``packed`` was given."""
+    if len(data) < (1 << BITS) // 8:
+        return np.frombuffer(data, dtype=np.int32)
+    return np.flatnonzero(np.unpackbits(np.frombuffer(data, dtype=np.uint8))).astype(np.int32)
+
+
 class QualityModel:
     """Weights and naive Bayes ratios of the indicators, and a bias.
 
@@ -79,18 +94,17 @@ class QualityModel:
             counts[int(label), row] += 1
         counts /= counts.sum(axis=1, keepdims=True)
         ratio = np.log(counts[1] / counts[0])
-        values = [ratio[r] for r in rows]
-        sizes = np.array([np.sqrt((v ** 2).sum()) or 1.0 for v in values])
-        values = [v / s for v, s in zip(values, sizes)]
+        sizes = np.array([np.sqrt((ratio[r] ** 2).sum()) or 1.0 for r in rows])
         sign = np.where(truth, 1.0, -1.0)
         most = penalty * len(truth) / (2 * np.where(truth, truth.sum(), (~truth).sum()))
         weights, bias, dual = np.zeros(1 << BITS), 0.0, np.zeros(len(rows))
         rng = np.random.default_rng(seed)
         for _ in range(epochs):
             for i in rng.permutation(len(rows)):
-                slack = sign[i] * (weights[rows[i]] @ values[i] + bias) - 1
+                values = ratio[rows[i]] / sizes[i]
+                slack = sign[i] * (weights[rows[i]] @ values + bias) - 1
                 new = min(max(dual[i] - slack / 2, 0.0), most[i])
-                weights[rows[i]] += (new - dual[i]) * sign[i] * values[i]
+                weights[rows[i]] += (new - dual[i]) * sign[i] * values
                 bias += (new - dual[i]) * sign[i]
                 dual[i] = new
         return cls(weights * ratio, ratio, float(bias))
@@ -105,25 +119,24 @@ class QualityModel:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                 text_col: str = "text", label_col: str = "quality",
-                most: int = TRAINING_DOCUMENTS, most_chars: int = TRAINING_CHARS) -> QualityModel:
-    """Learn from at most ``most`` labelled documents of up to ``most_chars`` characters.
+                most: int = TRAINING_DOCUMENTS) -> QualityModel:
+    """Learn from at most ``most`` labelled documents of any length.
 
     Half of them come from either label where there are enough. Only hashed indicators
     reach the driver. Without both labels every text gets the same score.
     """
     def found(texts: pa.Array) -> pa.Array:
-        return pa.array([indicators(t.as_py()).astype(np.int32) for t in texts],
-                        pa.list_(pa.int32()))
+        return pa.array([packed(indicators(t.as_py())) for t in texts], pa.binary())
 
     marked = labels.select(F.col(id_col).alias("doc_id"),
                            F.col(label_col).cast("int").alias("label"))
     chosen = [sample_rows(marked.where(F.col("label") == v), "doc_id", most // 2) for v in (0, 1)]
-    short = with_package(docs).where(F.length(text_col) <= most_chars).select(
+    own = with_package(docs).where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), text_bytes(text_col).alias("text"))
-    rows = (short.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-            .select("doc_id", "label", F.arrow_udf(found, "array<int>")("text")).collect())
+    rows = (own.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+            .select("doc_id", "label", F.arrow_udf(found, "binary")("text")).collect())
     rows.sort(key=lambda r: r[0])
-    return QualityModel.fit([np.array(r[2], dtype=np.int64) for r in rows], [r[1] for r in rows])
+    return QualityModel.fit([unpacked(r[2]) for r in rows], [r[1] for r in rows])
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

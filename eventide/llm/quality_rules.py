@@ -24,9 +24,9 @@ MIN_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
 TRAINING_DOCUMENTS = 1_000
-TRAINING_CHARS = 5_000
-#: Lines that training takes as one chain.
+#: Lines that training takes as one chain, and the most chains it takes from a text.
 STRETCH = 32
+STRETCHES = 4
 
 SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\r\x0b\x0c"
@@ -78,6 +78,14 @@ def line_features(lines: list[bytes]) -> tuple[np.ndarray, list[int]]:
     return np.array(rows, dtype=np.float64).reshape(-1, FEATURES), sizes
 
 
+def drawn_stretches(features: np.ndarray, most: int = STRETCHES) -> np.ndarray:
+    """The lines of a text, or of ``most`` stretches spread evenly from its start to its end."""
+    if len(features) <= most * STRETCH:
+        return features
+    starts = np.linspace(0, len(features) - STRETCH, most).astype(int)
+    return np.concatenate([features[at:at + STRETCH] for at in starts])
+
+
 class LineField:
     """A linear-chain field over two labels, 0 for boilerplate and 1 for content.
 
@@ -165,11 +173,12 @@ def text_stats(text: bytes, field: LineField) -> tuple:
 
 def fit_line_field(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text", verdict_col: str = "quality",
-                   most: int = TRAINING_DOCUMENTS, most_chars: int = TRAINING_CHARS) -> LineField:
+                   most: int = TRAINING_DOCUMENTS) -> LineField:
     """Learn the line labeller from documents with a verdict of 1 (keep) or 0 (drop).
 
-    At most ``most`` documents of up to ``most_chars`` characters are used, half of them
-    from either verdict, and only the features of their lines reach the driver.
+    At most ``most`` documents of any length are used, half of them from either verdict.
+    Only the features of their lines reach the driver, from long texts those of a few
+    stretches of lines.
     """
     marked = verdicts.select(F.col(id_col).alias("doc_id"),
                              F.col(verdict_col).cast("int").alias("verdict"))
@@ -177,12 +186,12 @@ def fit_line_field(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id",
               for v in (0, 1)]
 
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array([line_features(t.as_py().split(b"\n"))[0].ravel().tolist() for t in texts],
-                        pa.list_(pa.float64()))
+        return pa.array([drawn_stretches(line_features(t.as_py().split(b"\n"))[0]).ravel().tolist()
+                         for t in texts], pa.list_(pa.float64()))
 
-    short = with_package(docs).where(F.length(text_col) <= most_chars).select(
+    own = with_package(docs).where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), text_bytes(text_col).alias("text"))
-    rows = (short.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").repartition(8)
+    rows = (own.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").repartition(8)
             .select("doc_id", "verdict", F.arrow_udf(features, "array<double>")("text")).collect())
     rows.sort(key=lambda r: r[0])
     return LineField().fit([np.array(r[2]).reshape(-1, FEATURES) for r in rows],

@@ -160,6 +160,31 @@ def test_classifiers_on_held_out_texts(spark):
     assert [r[3] for r in got if r[0] >= 900] == ["und", "und"]
 
 
+def test_training_learns_from_long_texts_only(spark):
+    """Texts of over 20,000 characters, made up for this test."""
+    rng = random.Random(8)
+    kinds = [("en", ["the", "house", "which", "with", "thought"], 1),
+             ("de", ["das", "zwischen", "über", "nicht", "schön"], 0)]
+    texts = [(2 * i + q, "\n".join(" ".join(rng.choices(words, k=9)) + ("." if q else " $$ ## 77 !!")
+                                   for _ in range(900)), lang, q)
+             for i in range(8) for lang, words, q in kinds]
+    assert min(len(t[1]) for t in texts) > 20_000
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, quality int")
+    labels = docs.select("doc_id", "quality")
+    docs = docs.drop("quality")
+    languages = language.fit_languages(docs)
+    assert languages.languages == ["de", "en"]
+    model = quality_classifier.fit_quality(docs, labels)
+    field = quality_rules.fit_line_field(docs, labels)
+    for _, text, lang, q in texts:
+        assert languages.languages[languages.score([text.encode()])[0].argmax()] == lang
+        assert (model.score(text.encode()) > 0.5) == bool(q)
+        assert quality_rules.text_stats(text.encode(), field)[-1] == q
+    places = np.arange(0, 1 << quality_classifier.BITS, 3)
+    for some in (places, places[:5], places[:0]):
+        assert quality_classifier.unpacked(quality_classifier.packed(some)).tolist() == some.tolist()
+
+
 def test_personal_data_matches_the_plain_patterns(spark):
     rng = random.Random(5)
     parts = list("ab1.2@-+ ()é\n") + ["a@b.co", "+1 (729) 555-7725", "4111111111111111", "10.0.0.1"]
