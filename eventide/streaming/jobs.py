@@ -137,11 +137,11 @@ def sensor_overheat_stream(spark: SparkSession, data_dir: str,
 # Per-key running aggregates ----------------------------------------------------
 
 class RunningStream:
-    """Running count and sum per key across micro-batches with constant-size state.
+    """Running count and sum per key across micro-batches.
 
     Within a batch the running values come from the bucketed scan; the totals
     carried from earlier batches (one row per key) are added on. Replayed messages
-    are dropped by the last offset taken per partition.
+    are dropped by the keys of all messages taken.
     """
 
     def __init__(self, base: str, key: str, order: list[str], bucket, value: str | None,
@@ -156,12 +156,8 @@ class RunningStream:
         state_base = f"{self.base}/state"
         prev = runner.previous_batch(spark, f"{state_base}/totals", batch_id)
         rows = self.prepare(batch)
-        if prev is not None and "topic_partition" in rows.columns:
-            seen = spark.read.parquet(runner.batch_path(f"{state_base}/offsets", prev))
-            rows = (rows.join(seen.withColumnRenamed("max_offset", "_seen"),
-                              "topic_partition", "left")
-                    .where(F.col("_seen").isNull() | (F.col("msg_offset") > F.col("_seen")))
-                    .drop("_seen"))
+        if "topic_partition" in rows.columns:
+            rows = runner.not_taken(rows, f"{state_base}/keys", batch_id)
         rows = rows.persist()
         measures = {"_n": ("count", F.lit(1))}
         if self.value:
@@ -191,12 +187,7 @@ class RunningStream:
                      .agg(F.sum("_tn").alias("_tn"),
                           *([F.sum("_ts").alias("_ts")] if self.value else [])))
         if "topic_partition" in rows.columns:
-            offs = rows.groupBy("topic_partition").agg(F.max("msg_offset").alias("max_offset"))
-            if prev is not None:
-                old = spark.read.parquet(runner.batch_path(f"{state_base}/offsets", prev))
-                offs = (old.unionByName(offs).groupBy("topic_partition")
-                        .agg(F.max("max_offset").alias("max_offset")))
-            runner.write_once(offs, runner.batch_path(f"{state_base}/offsets", batch_id))
+            runner.remember_taken(rows, f"{state_base}/keys", batch_id)
         runner.write_once(fresh, runner.batch_path(f"{state_base}/totals", batch_id))
         rows.unpersist()
 
@@ -269,13 +260,9 @@ class AdWindowStream:
         spark = batch.sparkSession
         sb = f"{self.base}/state"
         prev = runner.previous_batch(spark, f"{sb}/clock", batch_id)
-        views = parse_ads(distinct_messages(batch)).where("valid")
+        views = runner.not_taken(parse_ads(distinct_messages(batch)).where("valid"),
+                                 f"{sb}/keys", batch_id)
         if prev is not None:
-            seen = spark.read.parquet(runner.batch_path(f"{sb}/offsets", prev))
-            views = (views.join(seen.withColumnRenamed("max_offset", "_seen"),
-                                "topic_partition", "left")
-                     .where(F.col("_seen").isNull() | (F.col("msg_offset") > F.col("_seen")))
-                     .drop("_seen"))
             max_prev = spark.read.parquet(runner.batch_path(f"{sb}/clock", prev)).first()[
                 "max_event_us"]
         else:
@@ -296,12 +283,7 @@ class AdWindowStream:
             self._hourly(spark, stamped, wm_ts, prev, batch_id, w_new)
         else:
             self._windows(spark, stamped, wm_ts, prev, batch_id, w_new)
-        offs = views.groupBy("topic_partition").agg(F.max("msg_offset").alias("max_offset"))
-        if prev is not None:
-            old = spark.read.parquet(runner.batch_path(f"{sb}/offsets", prev))
-            offs = (old.unionByName(offs).groupBy("topic_partition")
-                    .agg(F.max("max_offset").alias("max_offset")))
-        runner.write_once(offs, runner.batch_path(f"{sb}/offsets", batch_id))
+        runner.remember_taken(views, f"{sb}/keys", batch_id)
         runner.write_once(spark.createDataFrame([(max_new,)], "max_event_us bigint"),
                           runner.batch_path(f"{sb}/clock", batch_id))
         views.unpersist()

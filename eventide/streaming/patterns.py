@@ -7,8 +7,8 @@ every row still to come has an event time of at least ``W``.
 
 Per micro-batch the step
 
-1. drops replayed messages (offsets at or below the last offset taken from their
-   partition) and late rows, with the watermark of each row computed from the
+1. drops replayed messages (those whose partition and offset an earlier batch
+   took) and late rows, with the watermark of each row computed from the
    rows before it in arrival order (a bucketed scan, as in batch);
 2. runs the batch pattern over the new rows plus the rows kept from earlier
    batches (only rows within the pattern's horizon of ``W`` are kept);
@@ -66,12 +66,11 @@ class PatternStream:
     def _load_state(self, spark: SparkSession, batch_id: int):
         prev = runner.previous_batch(spark, f"{self.state_dir}/clock", batch_id)
         if prev is None:
-            return None, None, None
+            return None, None
         clock = spark.read.parquet(runner.batch_path(f"{self.state_dir}/clock", prev))
         max_us = clock.first()["max_event_us"]
-        offsets = spark.read.parquet(runner.batch_path(f"{self.state_dir}/offsets", prev))
         rows = spark.read.parquet(runner.batch_path(f"{self.state_dir}/rows", prev))
-        return max_us, offsets, rows
+        return max_us, rows
 
     def _threshold(self, max_us: int | None) -> int | None:
         if max_us is None:
@@ -80,14 +79,9 @@ class PatternStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        max_prev, offsets, kept = self._load_state(spark, batch_id)
-        parsed = self.parse(batch)
-        if offsets is not None:
-            parsed = (parsed.join(offsets.withColumnRenamed("max_offset", "_seen"),
-                                  "topic_partition", "left")
-                      .where(F.col("_seen").isNull() | (F.col("msg_offset") > F.col("_seen")))
-                      .drop("_seen"))
-        parsed = parsed.persist()
+        max_prev, kept = self._load_state(spark, batch_id)
+        keys_dir = f"{self.state_dir}/keys"
+        parsed = runner.not_taken(self.parse(batch), keys_dir, batch_id).persist()
         stamped = arrival_watermark(parsed, self.event_col, ARRIVAL_ORDER,
                                     self.delay_seconds, name="_wm")
         w_prev = self._threshold(max_prev)
@@ -116,12 +110,7 @@ class PatternStream:
         horizon = int(round(self.horizon_seconds * 1_000_000))
         keep = rows if w_new is None else rows.where(ev >= F.lit(w_new - horizon))
         runner.write_once(keep, runner.batch_path(f"{self.state_dir}/rows", batch_id))
-        new_offsets = parsed.groupBy("topic_partition").agg(
-            F.max("msg_offset").alias("max_offset"))
-        if offsets is not None:
-            new_offsets = (offsets.unionByName(new_offsets).groupBy("topic_partition")
-                           .agg(F.max("max_offset").alias("max_offset")))
-        runner.write_once(new_offsets, runner.batch_path(f"{self.state_dir}/offsets", batch_id))
+        runner.remember_taken(parsed, keys_dir, batch_id)
         runner.write_once(spark.createDataFrame([(max_new,)], "max_event_us bigint"),
                           runner.batch_path(f"{self.state_dir}/clock", batch_id))
         for df in (emitted, rows, parsed):
@@ -132,7 +121,7 @@ class PatternStream:
         done = runner.completed_batches(spark, f"{self.state_dir}/clock")
         if not done:
             return None
-        max_us, _, rows = self._load_state(spark, done[-1] + 1)
+        max_us, rows = self._load_state(spark, done[-1] + 1)
         results = self.compute(rows)
         w = self._threshold(max_us)
         return results if w is None else results.where(F.unix_micros(FINAL_TIME) >= F.lit(w))

@@ -17,8 +17,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.functions.records import TOPIC_KEY
 from eventide.sinks.stores import path_exists
 from eventide.sources.tables import table_path
 
@@ -87,6 +89,22 @@ def previous_batch(spark: SparkSession, base: str, batch_id: int) -> int | None:
     return earlier[-1] if earlier else None
 
 
+def not_taken(rows: DataFrame, keys_dir: str, batch_id: int) -> DataFrame:
+    """``rows`` without the messages that earlier batches took.
+
+    Messages are told apart by their full key, since offsets may land in any order.
+    """
+    if previous_batch(rows.sparkSession, keys_dir, batch_id) is None:
+        return rows
+    taken = rows.sparkSession.read.parquet(keys_dir).where(F.col("batch") < batch_id)
+    return rows.join(taken.select(*TOPIC_KEY), TOPIC_KEY, "left_anti")
+
+
+def remember_taken(rows: DataFrame, keys_dir: str, batch_id: int) -> None:
+    """Store the keys of the messages that this batch took."""
+    write_once(rows.select(*TOPIC_KEY), batch_path(keys_dir, batch_id))
+
+
 def run_available(source: DataFrame, on_batch: Callable[[DataFrame, int], None],
                   checkpoint: str, available_now: bool = True,
                   processing_time: str | None = None) -> StreamingQuery:

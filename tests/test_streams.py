@@ -166,6 +166,32 @@ def parts_of(table, folder, conditions, name):
     return folders
 
 
+def test_older_offsets_landing_later_are_not_replays(spark, sf, tmp_path):
+    """The odd offsets land first, then the even ones, then the odd ones again."""
+    from eventide.plans import sensors
+
+    parts = ["msg_offset % 2 = 1", "msg_offset % 2 = 0", "msg_offset % 2 = 1"]
+    never_late = 100 * 365 * 86_400
+    logins = jobs.ip_change_job(str(tmp_path / "logins"))
+    logins.delay_seconds = never_late
+    ads = jobs.AdWindowStream(str(tmp_path / "ads"), delay_seconds=never_late)
+    for job, name in ((logins, "login_lines"), (ads, "ad_lines")):
+        table = spark.read.parquet(os.path.join(sf, f"{name}.parquet"))
+        for i, part in enumerate(parts):
+            job.process(table.where(part), i)
+    assert not diff(logins.result(spark, "alerts"), sf, login_plans.IP_CHANGE_ALERT_ROWS_SQL)
+    views = jobs.parse_ads(jobs.distinct_messages(table)).where("valid").count()
+    assert ads.result(spark).agg(F.sum("views")).first()[0] == views
+
+    table = spark.read.parquet(os.path.join(sf, "sensor_readings.parquet"))
+    for folder in parts_of(table, tmp_path, parts, "sensor_readings"):
+        got = jobs.sensor_running_stream(spark, folder, base=str(tmp_path / "sensors"))
+    key = ["topic_partition", "msg_offset"]
+    wanted = sensors.with_temperature(table).select(*key)
+    assert got.count() == wanted.count()
+    assert wanted.exceptAll(got.select(*key)).count() == 0
+
+
 def test_word_counts_are_corrected_when_earlier_lines_land_later(spark, sf, tmp_path):
     table = spark.read.parquet(os.path.join(sf, "app_log_lines.parquet"))
     folders = parts_of(table, tmp_path, ["line_no % 3 = 2", "line_no % 3 = 1", "line_no % 3 = 0"],
