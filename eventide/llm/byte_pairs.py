@@ -164,7 +164,9 @@ class Encoder:
             if piece is not None:
                 group.append(piece)
                 size += len(piece)
-        self.known.update((p[1:], packed) for p, packed in ids.items() if p[0] == " " and p[1:])
+        # White space is not a word: how the pattern cuts it depends on what follows.
+        self.known.update((p[1:], packed) for p, packed in ids.items()
+                          if p[0] == " " and not p.isspace())
         return [b"".join([ids[p] for p in found]) for found in cut]
 
     def encode(self, texts: pa.Array) -> pa.Array:

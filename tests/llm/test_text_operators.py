@@ -6,10 +6,12 @@ All texts are made up for these tests.
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -94,6 +96,16 @@ def test_tokens_equal_the_tokenizer_library(spark, docs, rows):
         assert bytes(back) == text.encode()
 
 
+def test_tokens_of_white_space_do_not_depend_on_earlier_texts():
+    path = os.path.join(os.path.dirname(byte_pairs.default_ranks_path()), "byte_bpe_50k.tiktoken")
+    ranks = byte_pairs.load_ranks(path)
+    known = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, special_tokens={},
+                              mergeable_ranks=ranks)
+    encoder = byte_pairs.Encoder(ranks)
+    for text in ("x \u00a0 y", "a \u00a0 \u00a0 b"):
+        assert encoder.encode(pa.array([text])).to_pylist() == [known.encode_ordinary(text)]
+
+
 def test_mix_reaches_targets_and_repeats_itself(docs, rows):
     sizes, spans = mixing.mix(docs, block_words=64)
     found = {r.doc_id: r for r in sizes.collect()}
