@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_pairs, language, mixing, quality_classifier, quality_rules
+from eventide.llm import (byte_pairs, fill_middle, language, mixing, quality_classifier,
+                          quality_rules, token_files)
+from eventide.llm.collocations import collocations
+from eventide.llm.common import with_package
 from eventide.llm.exact_duplicates import exact_duplicates
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.personal_data import personal_data
 from eventide.llm.url_filter import UrlRules
+from eventide.session import run_dir
 from eventide.sources.tables import read_table
 
 
@@ -96,3 +100,28 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = personal_data(read_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
                         F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every language, its 2,000 strongest phrases of two or three words."""
+    return collocations(read_table(spark, sf_dir, "documents"))
+
+
+def fill_middle_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, how its middle was moved to the end, and digests of both texts."""
+    docs = with_package(read_table(spark, sf_dir, "documents"))
+    moved = docs.select("doc_id", fill_middle.fill_middle(F.col("text"), F.col("doc_id")).alias("moved"))
+    back = fill_middle.restored(F.col("moved.output"), F.col("moved.form"))
+    return moved.select("doc_id", "moved.n", "moved.form", "moved.prefix_chars", "moved.middle_chars",
+                        F.sha2("moved.output", 256).alias("output_sha256"),
+                        F.sha2(back, 256).alias("restored_sha256"))
+
+
+def token_file_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, the place, number and checksum of its ids in written token files."""
+    path = f"{run_dir(spark, 'token_files')}/tokens"
+    token_files.write_tokens(read_table(spark, sf_dir, "documents"), path,
+                             token_files.default_tokenizer_path())
+    back = token_files.read_tokens(spark, path)
+    return back.select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"),
+                       token_files.checksum(F.col("ids")).alias("ids_crc32"))
