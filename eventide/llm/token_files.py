@@ -17,11 +17,13 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
                                     InputPartition, WriterCommitMessage)
 
 from eventide.llm import packed_ids
+from eventide.llm.byte_pairs import SPLIT_PATTERN
 from eventide.llm.common import list_array, prepare_workers
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -70,8 +73,18 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(bounds, offsets[1:] - offsets[0])
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, all others for letters from U+0100 on.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in visible]
+    return {b: chr(0x100 + n) for n, b in enumerate(others)}
+
+
 class Encoder:
-    """A tokenizer in one Python worker that encodes a word when it first meets it."""
+    """A tokenizer's merges in one Python worker, applied to a word when it is first met."""
 
     def __init__(self, tokenizer: str, end_id: int) -> None:
         # A task has one core, and a forked worker must not start threads of the library.
@@ -79,15 +92,27 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.pattern = regex.compile(SPLIT_PATTERN)
+        self.letters = byte_letters()
         self.end = np.int32(end_id).tobytes()
         self.known: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
+        """Cut new words by the split pattern and merge the pieces that are new as well."""
         if len(self.known) > MOST_KNOWN:
             self.known = {}
-        coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update((word, np.array(e.ids, np.int32).tobytes()) for word, e in zip(words, coded))
+        known, merged, letters = self.known, self.tokenizer.model.tokenize, self.letters
+        for word in words:
+            pieces = [word] if word.removeprefix(" ").isalpha() else self.pattern.findall(word)
+            for piece in pieces:
+                if piece not in known:
+                    if piece.isascii() and piece.isprintable():
+                        spelled = piece.replace(" ", letters[0x20])
+                    else:
+                        spelled = piece.encode().decode("latin-1").translate(letters)
+                    known[piece] = array("i", [t.id for t in merged(spelled)]).tobytes()
+            if len(pieces) > 1:
+                known[word] = b"".join([known[p] for p in pieces])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, with the end id after them."""
