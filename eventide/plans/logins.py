@@ -9,6 +9,8 @@ logs in far more often than anyone else does not end up in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +35,15 @@ def parsed_logins(login_lines: DataFrame) -> DataFrame:
 
 
 def ip_change_alerts_of(logins: DataFrame,
-                        within_seconds: float = IP_CHANGE_WITHIN_SECONDS) -> DataFrame:
-    """Alerts over already parsed, valid logins."""
+                        within_seconds: float = IP_CHANGE_WITHIN_SECONDS,
+                        keep: Sequence[str] = ()) -> DataFrame:
+    """Alerts over already parsed, valid logins; ``keep`` names further columns of the login."""
     hits = patterns.next_changed(
-        logins.select("username", "ip", "url", "login_time", *TIES),
+        logins.select("username", "ip", "url", "login_time", *TIES, *keep),
         ["username"], "login_time", TIES, "ip", within_seconds)
     return hits.select("username", "ip", "url", "login_time", *TIES,
                        F.col("prev.ip").alias("prev_ip"),
-                       F.col("prev.login_time").alias("prev_login_time"))
+                       F.col("prev.login_time").alias("prev_login_time"), *keep)
 
 
 def ip_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ order, however busy, is handled by one task alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +42,13 @@ def match_creations(order_lines: DataFrame, within_seconds: float = PAY_WITHIN_S
     return match_parsed(parsed_orders(order_lines), within_seconds)
 
 
-def match_parsed(parsed: DataFrame, within_seconds: float = PAY_WITHIN_SECONDS
-                 ) -> DataFrame:
-    """``match_creations`` over already parsed, valid order events."""
-    orders = parsed.select("order_id", "status", "event_time", "price", *TIES)
+def match_parsed(parsed: DataFrame, within_seconds: float = PAY_WITHIN_SECONDS,
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """``match_creations`` over already parsed, valid order events.
+
+    ``keep`` names further columns of the creation.
+    """
+    orders = parsed.select("order_id", "status", "event_time", "price", *TIES, *keep)
     starts = orders.where(F.col("status") == "1")
     ends = orders.where(F.col("status") == "2")
     return patterns.followed_by(starts, ends, ["order_id"], "event_time", TIES,

@@ -10,21 +10,22 @@ are what a deployment wires to its own source (for example the Kafka source of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.parse import bucket_of
 from eventide.functions.records import (ARRIVAL_ORDER, TOPIC_KEY, parse_ads, parse_logins,
-                                       parse_orders)
-from eventide.operators import lateness
+                                       parse_orders, parse_sensors)
+from eventide.operators import lateness, scans
+from eventide.operators.patterns import followed_by_any_counts
 from eventide.plans import ads as ads_plans
 from eventide.plans import logins as login_plans
 from eventide.plans import logs as log_plans
 from eventide.plans import orders as order_plans
 from eventide.plans import sensors as sensor_plans
 from eventide.session import run_dir, use_utc
-from eventide.sources.tables import distinct_messages
-from eventide.streaming import patterns, runner
-from eventide.streaming.patterns import FINAL_TIME, ROUTE, PatternStream
+from eventide.streaming import landed
+from eventide.streaming.revisions import SLICE, WATERMARK, RevisedStream
 
 ALERT_COLUMNS = ("username string, ip string, url string, login_time timestamp, "
                  "topic_partition int, msg_offset bigint, prev_ip string, "
@@ -35,21 +36,22 @@ OUTCOME_COLUMNS = ("outcome string, order_id string, created_time timestamp, "
 ALARM_COUNT_COLUMNS = ("sensor_mac string, device_mac string, temperature int, "
                        "reading_time timestamp, topic_partition int, msg_offset bigint, "
                        "match_count bigint")
+RUNNING_COLUMNS = ("sensor_mac string, topic_partition int, msg_offset bigint, temperature int, "
+                   "n bigint, running_sum bigint")
 
 
 # IP-change alerts --------------------------------------------------------------
 
-def ip_change_job(base: str) -> PatternStream:
-    def compute(rows: DataFrame) -> DataFrame:
-        alerts = login_plans.ip_change_alerts_of(rows)
-        return alerts.withColumn(FINAL_TIME, F.col("login_time")).withColumn(
-            ROUTE, F.lit("alerts"))
+def ip_change_job(base: str) -> RevisedStream:
+    """Logins from another IP than the user's last login, with a 5 s disorder bound."""
+    def compute(rows: DataFrame) -> dict[str, DataFrame]:
+        return {"alerts": login_plans.ip_change_alerts_of(job.on_time(rows), keep=[SLICE])}
 
-    return PatternStream(
-        parse=login_plans.parsed_logins, event_col="login_time", delay_seconds=5,
-        horizon_seconds=login_plans.IP_CHANGE_WITHIN_SECONDS,
-        row_cols=["username", "ip", "url", "login_time", *TOPIC_KEY],
-        compute=compute, outputs={"alerts": ALERT_COLUMNS}, base=base)
+    job = RevisedStream(
+        base, lambda lines: parse_logins(lines).where("valid").drop("value", "valid"), "login_time",
+        compute, {"alerts": ALERT_COLUMNS}, delay_seconds=5,
+        reach_seconds=login_plans.IP_CHANGE_WITHIN_SECONDS)
+    return job
 
 
 def login_ip_change_stream(spark: SparkSession, data_dir: str,
@@ -57,35 +59,33 @@ def login_ip_change_stream(spark: SparkSession, data_dir: str,
     """IP-change alerts over the login topic with a 5 s disorder bound."""
     use_utc(spark)
     job = ip_change_job(base or run_dir(spark, "login_ip_change_stream"))
-    patterns.run(runner.topic_stream(spark, data_dir, "login_lines"), job)
-    return job.result(spark, "alerts")
+    job.run(landed.topic_stream(spark, data_dir, "login_lines"))
+    return job.result(spark, "alerts").drop(SLICE)
 
 
 # Order payments and timeouts ---------------------------------------------------
 
-def order_timeout_job(base: str) -> PatternStream:
+def order_timeout_job(base: str) -> RevisedStream:
+    """Creations paid within 15 minutes and those that were not, as two outputs."""
     within = order_plans.PAY_WITHIN_SECONDS
 
-    def compute(rows: DataFrame) -> DataFrame:
-        m = order_plans.match_parsed(rows)
+    def compute(rows: DataFrame) -> dict[str, DataFrame]:
+        m = order_plans.match_parsed(job.on_time(rows), keep=[SLICE])
         deadline = F.col("event_time") + F.expr(f"make_dt_interval(0, 0, 0, {within})")
-        return m.select(
-            F.when(F.col("matched"), F.lit("paid")).otherwise(F.lit("timeout"))
-            .alias("outcome"),
+        outcomes = m.select(
+            F.when(F.col("matched"), F.lit("paid")).otherwise(F.lit("timeout")).alias("outcome"),
             "order_id", F.col("event_time").alias("created_time"),
             F.col("topic_partition").alias("create_partition"),
             F.col("msg_offset").alias("create_offset"),
             F.col("pay.event_time").alias("paid_time"),
-            F.col("pay.msg_offset").alias("pay_offset"), deadline.alias("deadline"),
-            F.when(F.col("matched"), F.col("pay.event_time")).otherwise(deadline)
-            .alias(FINAL_TIME)).withColumn(ROUTE, F.col("outcome"))
+            F.col("pay.msg_offset").alias("pay_offset"), deadline.alias("deadline"), SLICE)
+        return {name: outcomes.where(F.col("outcome") == name) for name in ("paid", "timeout")}
 
-    return PatternStream(
-        parse=order_plans.parsed_orders, event_col="event_time", delay_seconds=5,
-        horizon_seconds=within,
-        row_cols=["order_id", "status", "event_time", "price", *TOPIC_KEY],
-        compute=compute, outputs={"paid": OUTCOME_COLUMNS, "timeout": OUTCOME_COLUMNS},
-        base=base)
+    job = RevisedStream(
+        base, lambda lines: parse_orders(lines).where("valid").drop("value", "valid"), "event_time",
+        compute, {"paid": OUTCOME_COLUMNS, "timeout": OUTCOME_COLUMNS}, delay_seconds=5,
+        reach_seconds=within)
+    return job
 
 
 def order_timeout_stream(spark: SparkSession, data_dir: str,
@@ -94,35 +94,29 @@ def order_timeout_stream(spark: SparkSession, data_dir: str,
     orders and timed-out orders go to two output tables; both are returned."""
     use_utc(spark)
     job = order_timeout_job(base or run_dir(spark, "order_timeout_stream"))
-    patterns.run(runner.topic_stream(spark, data_dir, "order_lines"), job)
-    return job.result(spark, "paid").unionByName(job.result(spark, "timeout"))
+    job.run(landed.topic_stream(spark, data_dir, "order_lines"))
+    return job.result(spark, "paid").unionByName(job.result(spark, "timeout")).drop(SLICE)
 
 
 # Overheat alarm counts ---------------------------------------------------------
 
-def overheat_job(base: str) -> PatternStream:
-    def parse(batch: DataFrame) -> DataFrame:
-        return sensor_plans.valid_readings(batch).select(
-            "sensor_mac", "device_mac", "temp", "read_time", *TOPIC_KEY, "broker_ts")
+def overheat_job(base: str) -> RevisedStream:
+    """Alarm counts of hot readings; event times must ascend."""
+    def parse(lines: DataFrame) -> DataFrame:
+        return parse_sensors(lines).where("valid").select(
+            "sensor_mac", "device_mac", "temp", "read_time", *ARRIVAL_ORDER)
 
-    def hot_only(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("temp") >= F.lit(sensor_plans.HOT_DEGREES))
+    def compute(rows: DataFrame) -> dict[str, DataFrame]:
+        hot = job.on_time(rows).where(F.col("temp") >= sensor_plans.HOT_DEGREES)
+        counts = followed_by_any_counts(hot, ["sensor_mac"], "read_time", TOPIC_KEY,
+                                        sensor_plans.OVERHEAT_WITHIN_SECONDS, steps=3)
+        return {"alarms": counts.select(
+            "sensor_mac", "device_mac", F.col("temp").alias("temperature"),
+            F.col("read_time").alias("reading_time"), *TOPIC_KEY, "match_count", SLICE)}
 
-    def compute(rows: DataFrame) -> DataFrame:
-        from eventide.operators.patterns import followed_by_any_counts
-
-        c = followed_by_any_counts(rows, ["sensor_mac"], "read_time", TOPIC_KEY,
-                                   sensor_plans.OVERHEAT_WITHIN_SECONDS, steps=3)
-        return c.select("sensor_mac", "device_mac", F.col("temp").alias("temperature"),
-                        F.col("read_time").alias("reading_time"), *TOPIC_KEY, "match_count",
-                        F.col("read_time").alias(FINAL_TIME), F.lit("alarms").alias(ROUTE))
-
-    return PatternStream(
-        parse=parse, event_col="read_time", delay_seconds=0,
-        horizon_seconds=sensor_plans.OVERHEAT_WITHIN_SECONDS,
-        row_cols=["sensor_mac", "device_mac", "temp", "read_time", *TOPIC_KEY],
-        compute=compute, outputs={"alarms": ALARM_COUNT_COLUMNS}, base=base,
-        keep_filter=hot_only)
+    job = RevisedStream(base, parse, "read_time", compute, {"alarms": ALARM_COUNT_COLUMNS},
+                        reach_seconds=sensor_plans.OVERHEAT_WITHIN_SECONDS)
+    return job
 
 
 def sensor_overheat_stream(spark: SparkSession, data_dir: str,
@@ -130,263 +124,133 @@ def sensor_overheat_stream(spark: SparkSession, data_dir: str,
     """Overheat alarm counts from the sensor topic; event times must ascend."""
     use_utc(spark)
     job = overheat_job(base or run_dir(spark, "sensor_overheat_stream"))
-    patterns.run(runner.topic_stream(spark, data_dir, "sensor_readings"), job)
-    return job.result(spark, "alarms")
+    job.run(landed.topic_stream(spark, data_dir, "sensor_readings"))
+    return job.result(spark, "alarms").drop(SLICE)
 
 
 # Per-key running aggregates ----------------------------------------------------
 
-class RunningStream:
-    """Running count and sum per key across micro-batches.
+def sensor_running_job(base: str) -> RevisedStream:
+    """Count and sum of each sensor's temperatures so far, within each slice."""
+    def parse(lines: DataFrame) -> DataFrame:
+        return parse_sensors(lines).where("temp IS NOT NULL AND sensor_mac IS NOT NULL").select(
+            "sensor_mac", "temp", *ARRIVAL_ORDER)
 
-    Within a batch the running values come from the bucketed scan; the totals
-    carried from earlier batches (one row per key) are added on. Replayed messages
-    are dropped by the keys of all messages taken.
-    """
+    def compute(rows: DataFrame) -> dict[str, DataFrame]:
+        within = scans.running(
+            rows, ["sensor_mac", SLICE], ARRIVAL_ORDER,
+            bucket_of("broker_ts", sensor_plans.SCAN_BUCKET_SECONDS),
+            {"n": ("count", F.lit(1)), "running_sum": ("sum", F.col("temp").cast("bigint"))})
+        return {"readings": within.select("sensor_mac", *TOPIC_KEY, F.col("temp").alias("temperature"),
+                                          "n", "running_sum", SLICE)}
 
-    def __init__(self, base: str, key: str, order: list[str], bucket, value: str | None,
-                 prepare, output_cols: list[str]):
-        self.base, self.key, self.order, self.bucket = base, key, order, bucket
-        self.value, self.prepare, self.output_cols = value, prepare, output_cols
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        from eventide.operators import scans
-
-        spark = batch.sparkSession
-        state_base = f"{self.base}/state"
-        prev = runner.previous_batch(spark, f"{state_base}/totals", batch_id)
-        rows = self.prepare(batch)
-        if "topic_partition" in rows.columns:
-            rows = runner.not_taken(rows, f"{state_base}/keys", batch_id)
-        rows = rows.persist()
-        measures = {"_n": ("count", F.lit(1))}
-        if self.value:
-            measures["_s"] = ("sum", F.col(self.value).cast("bigint"))
-        scanned = scans.running(rows, [self.key], self.order, self.bucket(), measures)
-        if prev is not None:
-            totals = spark.read.parquet(runner.batch_path(f"{state_base}/totals", prev))
-            scanned = scanned.join(totals, self.key, "left")
-        else:
-            scanned = scanned.withColumn("_tn", F.lit(None).cast("bigint"))
-            if self.value:
-                scanned = scanned.withColumn("_ts", F.lit(None).cast("bigint"))
-        out = scanned.withColumn("n", F.col("_n") + F.coalesce("_tn", F.lit(0)))
-        if self.value:
-            out = out.withColumn("running_sum", F.col("_s") + F.coalesce("_ts", F.lit(0)))
-        runner.write_once(out.select(*self.output_cols),
-                          runner.batch_path(f"{self.base}/out", batch_id))
-        agg = [F.count(F.lit(1)).alias("_bn")]
-        if self.value:
-            agg.append(F.sum(F.col(self.value).cast("bigint")).alias("_bs"))
-        fresh = rows.groupBy(self.key).agg(*agg).select(
-            self.key, F.col("_bn").alias("_tn"),
-            *([F.col("_bs").alias("_ts")] if self.value else []))
-        if prev is not None:
-            totals = spark.read.parquet(runner.batch_path(f"{state_base}/totals", prev))
-            fresh = (totals.unionByName(fresh).groupBy(self.key)
-                     .agg(F.sum("_tn").alias("_tn"),
-                          *([F.sum("_ts").alias("_ts")] if self.value else [])))
-        if "topic_partition" in rows.columns:
-            runner.remember_taken(rows, f"{state_base}/keys", batch_id)
-        runner.write_once(fresh, runner.batch_path(f"{state_base}/totals", batch_id))
-        rows.unpersist()
+    return RevisedStream(base, parse, "broker_ts", compute, {"readings": RUNNING_COLUMNS})
 
 
 def sensor_running_stream(spark: SparkSession, data_dir: str,
                           base: str | None = None) -> DataFrame:
-    """Per-sensor running count, sum and mean of temperature on the sensor topic."""
+    """Per-sensor running count, sum and mean of temperature on the sensor topic.
+
+    What earlier slices add to a slice is summed on reading, from one row per sensor and
+    slice, so older readings that land later correct all that follow.
+    """
     use_utc(spark)
-    base = base or run_dir(spark, "sensor_running_stream")
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return sensor_plans.with_temperature(batch).select(
-            "sensor_mac", *TOPIC_KEY, "broker_ts", "temp")
-
-    job = RunningStream(
-        base, "sensor_mac", ARRIVAL_ORDER,
-        lambda: F.floor(F.unix_micros("broker_ts") / F.lit(600_000_000)).cast("bigint"),
-        "temp", prepare,
-        ["sensor_mac", *TOPIC_KEY, F.col("temp").alias("temperature"), "n", "running_sum",
-         (F.col("running_sum") / F.col("n")).alias("running_avg")])
-    q = runner.run_available(runner.topic_stream(spark, data_dir, "sensor_readings"),
-                             job.process, f"{base}/checkpoint")
-    q.awaitTermination()
-    return runner.read_outputs(
-        spark, f"{base}/out", "sensor_mac string, topic_partition int, msg_offset bigint, "
-        "temperature int, n bigint, running_sum bigint, running_avg double").select(
-        "sensor_mac", *TOPIC_KEY, "temperature", "n", "running_sum", "running_avg")
+    job = sensor_running_job(base or run_dir(spark, "sensor_running_stream"))
+    job.run(landed.topic_stream(spark, data_dir, "sensor_readings"))
+    within = job.result(spark, "readings")
+    totals = within.groupBy("sensor_mac", SLICE).agg(
+        F.max("n").alias("n"), F.max_by("running_sum", "n").alias("running_sum"))
+    earlier = (Window.partitionBy("sensor_mac").orderBy(SLICE)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = totals.select("sensor_mac", SLICE, *[
+        F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in ("n", "running_sum")])
+    n, total = F.col("n") + F.col("_n"), F.col("running_sum") + F.col("_running_sum")
+    return within.join(carried, ["sensor_mac", SLICE]).select(
+        "sensor_mac", *TOPIC_KEY, "temperature", n.alias("n"), total.alias("running_sum"),
+        (total / n).alias("running_avg"))
 
 
 def running_word_count_stream(spark: SparkSession, data_dir: str, word: str = "hello",
                               base: str | None = None) -> DataFrame:
     """Running word count over log lines that mention ``word``, in file order.
 
-    Lines may land in any order, so a count is only known for the lines landed so far. Each
-    batch stores its words with their places; counts are taken over all stored words when
-    the result is read, which corrects them when earlier lines arrive later.
+    Lines may land in any order, so a count is only known for the lines landed so far. The
+    stream appends its words with their places; counts are taken over all of them when the
+    result is read, which corrects them when earlier lines arrive later.
     """
     base = base or run_dir(spark, "running_word_count_stream")
-
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        runner.write_once(log_plans.words_of(batch, word),
-                          runner.batch_path(f"{base}/words", batch_id))
-
-    runner.run_available(runner.topic_stream(spark, data_dir, "app_log_lines"), keep,
-                         f"{base}/checkpoint").awaitTermination()
-    words = runner.read_outputs(spark, f"{base}/words",
-                                "file_path string, line_no bigint, pos int, word string")
-    return log_plans.running_counts_of(
-        words.select("file_path", "line_no", "pos", "word").distinct())
+    words = log_plans.words_of(landed.topic_stream(spark, data_dir, "app_log_lines"), word)
+    (words.writeStream.format("parquet").option("path", f"{base}/words")
+     .option("checkpointLocation", f"{base}/progress").trigger(availableNow=True)
+     .start().awaitTermination())
+    stored = spark.read.schema(words.schema).parquet(f"{base}/words")
+    return log_plans.running_counts_of(stored.distinct())
 
 
 # Ad windows with allowed lateness and hourly distinct devices ------------------
 
-class AdWindowStream:
-    """10-second ad window counts with a 10 s watermark delay and 2 s of allowed
-    lateness; late views go, unchanged, to a side table.
+def parse_views(lines: DataFrame) -> DataFrame:
+    return parse_ads(lines).where("valid").drop("valid")
 
-    Open windows keep their running counts in the state; each batch writes the
-    updated counts of the windows it touched (early and late firings) and closes
-    the windows no future view can reach, appending them to the final table.
-    """
 
-    def __init__(self, base: str, window_seconds: float = 10, delay_seconds: float = 10,
-                 lateness_seconds: float = 2, hourly: bool = False):
-        self.base = base
-        self.window_seconds, self.delay_seconds = window_seconds, delay_seconds
-        self.lateness_seconds, self.hourly = lateness_seconds, hourly
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        sb = f"{self.base}/state"
-        prev = runner.previous_batch(spark, f"{sb}/clock", batch_id)
-        views = runner.not_taken(parse_ads(distinct_messages(batch)).where("valid"),
-                                 f"{sb}/keys", batch_id)
-        if prev is not None:
-            max_prev = spark.read.parquet(runner.batch_path(f"{sb}/clock", prev)).first()[
-                "max_event_us"]
-        else:
-            max_prev = None
-        views = views.persist()
-        stamped = lateness.arrival_watermark(views, "event_time", ARRIVAL_ORDER,
-                                             self.delay_seconds, name="_wm")
-        delay_us = int(self.delay_seconds * 1_000_000)
-        wm = F.unix_micros("_wm")
-        if max_prev is not None:
-            wm = F.greatest(wm, F.lit(max_prev - delay_us))
-        wm_ts = F.timestamp_micros(wm)
-        top = views.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
-        cand = [x for x in (max_prev, top) if x is not None]
-        max_new = max(cand) if cand else None
-        w_new = None if max_new is None else max_new - delay_us
-        if self.hourly:
-            self._hourly(spark, stamped, wm_ts, prev, batch_id, w_new)
-        else:
-            self._windows(spark, stamped, wm_ts, prev, batch_id, w_new)
-        runner.remember_taken(views, f"{sb}/keys", batch_id)
-        runner.write_once(spark.createDataFrame([(max_new,)], "max_event_us bigint"),
-                          runner.batch_path(f"{sb}/clock", batch_id))
-        views.unpersist()
-
-    def _windows(self, spark, stamped, wm_ts, prev, batch_id, w_new) -> None:
-        sb = f"{self.base}/state"
-        win = lateness.window_of("event_time", self.window_seconds)
-        c = stamped.withColumn("w", win).withColumn(
-            "status", lateness.lateness_status(F.col("w.end"), wm_ts, self.lateness_seconds))
-        runner.write_once(c.where(F.col("status") == lateness.LATE).select(
-            "topic_partition", "msg_offset", "broker_ts", "value"),
-            runner.batch_path(f"{self.base}/late", batch_id))
-        delta = (c.where(F.col("status") != lateness.LATE)
-                 .groupBy("ad_id", F.col("w.start").alias("window_start"),
-                          F.col("w.end").alias("window_end"))
-                 .agg(F.count(F.lit(1)).alias("views"),
-                      F.count_if(F.col("status") == lateness.ALLOWED).alias("allowed_views")))
-        counts = delta
-        if prev is not None:
-            counts = (spark.read.parquet(runner.batch_path(f"{sb}/open", prev))
-                      .unionByName(delta)
-                      .groupBy("ad_id", "window_start", "window_end")
-                      .agg(F.sum("views").alias("views"),
-                           F.sum("allowed_views").alias("allowed_views")))
-        counts = counts.persist()
-        # A window can still accept a view while end - 1 ms + lateness > watermark.
-        reach = (F.unix_micros("window_end") - F.lit(1000)
-                 + F.lit(int(self.lateness_seconds * 1_000_000)))
-        closed = reach <= F.lit(w_new) if w_new is not None else F.lit(False)
-        runner.write_once(counts.where(closed), runner.batch_path(f"{self.base}/out", batch_id))
-        runner.write_once(counts.where(~closed), runner.batch_path(f"{sb}/open", batch_id))
-        touched = counts.join(delta.select("ad_id", "window_start"),
-                              ["ad_id", "window_start"], "left_semi")
-        runner.write_once(touched, runner.batch_path(f"{self.base}/updates", batch_id))
-        counts.unpersist()
-
-    def _hourly(self, spark, stamped, wm_ts, prev, batch_id, w_new) -> None:
-        sb = f"{self.base}/state"
-        hour = F.window("event_time", "1 hour")
-        kept = stamped.withColumn("h", hour).where(
-            wm_ts.isNull() | (F.col("h.end") > wm_ts))
-        delta = (kept.groupBy("ad_id", F.col("h.start").alias("hour_start"),
-                              F.col("h.end").alias("hour_end"), "device_id")
-                 .agg(F.count(F.lit(1)).alias("views")))
-        devices = delta
-        if prev is not None:
-            devices = (spark.read.parquet(runner.batch_path(f"{sb}/open", prev))
-                       .unionByName(delta)
-                       .groupBy("ad_id", "hour_start", "hour_end", "device_id")
-                       .agg(F.sum("views").alias("views")))
-        devices = devices.persist()
-        closed = F.unix_micros("hour_end") <= F.lit(w_new) if w_new is not None else F.lit(
-            False)
-        done = (devices.where(closed).groupBy("ad_id", "hour_start", "hour_end")
-                .agg(F.count(F.lit(1)).alias("devices"), F.sum("views").alias("views")))
-        runner.write_once(done, runner.batch_path(f"{self.base}/out", batch_id))
-        runner.write_once(devices.where(~closed), runner.batch_path(f"{sb}/open", batch_id))
-        devices.unpersist()
-
-    def result(self, spark: SparkSession) -> DataFrame:
-        """Closed windows and, as they stand, those still open after the last batch."""
-        schema = HOURLY_COLUMNS if self.hourly else WINDOW_COUNT_COLUMNS
-        closed = runner.read_outputs(spark, f"{self.base}/out", schema)
-        done = runner.completed_batches(spark, f"{self.base}/state/clock")
-        if not done:
-            return closed
-        still = spark.read.parquet(runner.batch_path(f"{self.base}/state/open", done[-1]))
-        if self.hourly:
-            still = (still.groupBy("ad_id", "hour_start", "hour_end")
-                     .agg(F.count(F.lit(1)).alias("devices"), F.sum("views").alias("views")))
-        return closed.select(*still.columns).unionByName(still)
+def ad_window_job(base: str) -> RevisedStream:
+    """Parts of 10-second ad window counts per slice, and the views too late for theirs."""
+    def compute(rows: DataFrame) -> dict[str, DataFrame]:
+        judged = rows.withColumn("w", lateness.window_of("event_time", ads_plans.WINDOW_SECONDS))
+        judged = judged.withColumn("status", lateness.lateness_status(
+            F.col("w.end"), F.col(WATERMARK), ads_plans.ALLOWED_LATENESS_SECONDS))
+        late = F.col("status") == lateness.LATE
+        counts = judged.where(~late).groupBy(
+            "ad_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), SLICE
+        ).agg(F.count(F.lit(1)).alias("views"),
+              F.count_if(F.col("status") == lateness.ALLOWED).alias("allowed_views"))
+        return {"counts": counts, "late": judged.where(late).select(*ads_plans.RAW_COLUMNS, SLICE)}
+
+    return RevisedStream(base, parse_views, "event_time", compute,
+                         {"counts": WINDOW_COUNT_COLUMNS, "late": RAW_VIEW_COLUMNS},
+                         delay_seconds=ads_plans.WATERMARK_DELAY_SECONDS)
 
 
 WINDOW_COUNT_COLUMNS = ("ad_id int, window_start timestamp, window_end timestamp, "
                         "views bigint, allowed_views bigint")
-HOURLY_COLUMNS = ("ad_id int, hour_start timestamp, hour_end timestamp, devices bigint, "
+RAW_VIEW_COLUMNS = "topic_partition int, msg_offset bigint, broker_ts timestamp, value string"
+DEVICE_COLUMNS = ("ad_id int, hour_start timestamp, hour_end timestamp, device_id string, "
                   "views bigint")
 
 
 def ad_window_stream(spark: SparkSession, data_dir: str,
                      base: str | None = None) -> DataFrame:
     """Streaming 10-second ad window counts with allowed lateness; late views go to a
-    side table. Returns the final window counts."""
+    side table. Returns the window counts as they stand."""
     use_utc(spark)
-    job = AdWindowStream(base or run_dir(spark, "ad_window_stream"))
-    q = runner.run_available(runner.topic_stream(spark, data_dir, "ad_lines"), job.process,
-                             f"{job.base}/checkpoint")
-    q.awaitTermination()
-    return job.result(spark).select(
-        "ad_id", "window_start", "window_end", "views", "allowed_views")
+    job = ad_window_job(base or run_dir(spark, "ad_window_stream"))
+    job.run(landed.topic_stream(spark, data_dir, "ad_lines"))
+    return job.result(spark, "counts").groupBy("ad_id", "window_start", "window_end").agg(
+        F.sum("views").alias("views"), F.sum("allowed_views").alias("allowed_views"))
+
+
+def ad_hourly_job(base: str) -> RevisedStream:
+    """The devices that viewed each ad in each hour, per slice, with a one-minute watermark."""
+    def compute(rows: DataFrame) -> dict[str, DataFrame]:
+        hours = rows.withColumn("h", F.window("event_time", "1 hour"))
+        kept = hours.where(F.col(WATERMARK).isNull() | (F.col("h.end") > F.col(WATERMARK)))
+        return {"devices": kept.groupBy(
+            "ad_id", F.col("h.start").alias("hour_start"), F.col("h.end").alias("hour_end"),
+            "device_id", SLICE).agg(F.count(F.lit(1)).alias("views"))}
+
+    return RevisedStream(base, parse_views, "event_time", compute, {"devices": DEVICE_COLUMNS},
+                         delay_seconds=60)
 
 
 def ad_hourly_distinct_stream(spark: SparkSession, data_dir: str,
                               base: str | None = None) -> DataFrame:
     """Streaming distinct devices per ad and hour with a one-minute watermark."""
     use_utc(spark)
-    job = AdWindowStream(base or run_dir(spark, "ad_hourly_distinct_stream"), delay_seconds=60,
-                         hourly=True)
-    q = runner.run_available(runner.topic_stream(spark, data_dir, "ad_lines"), job.process,
-                             f"{job.base}/checkpoint")
-    q.awaitTermination()
-    return job.result(spark).select(
-        "ad_id", "hour_start", "hour_end", "devices", "views")
+    job = ad_hourly_job(base or run_dir(spark, "ad_hourly_distinct_stream"))
+    job.run(landed.topic_stream(spark, data_dir, "ad_lines"))
+    hour = ["ad_id", "hour_start", "hour_end"]
+    devices = job.result(spark, "devices").groupBy(*hour, "device_id").agg(F.sum("views").alias("views"))
+    return devices.groupBy(*hour).agg(F.count(F.lit(1)).alias("devices"), F.sum("views").alias("views"))
 
 
 # Plain Structured Streaming jobs -----------------------------------------------
@@ -413,11 +277,12 @@ def feed_ingest_job(source: DataFrame, base: str):
     return typed, bad
 
 
-def order_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_feed_ingest(spark: SparkSession, data_dir: str,
+                      base: str | None = None) -> DataFrame:
     """Ingest the order topic into a typed table, quarantining bad messages."""
     use_utc(spark)
-    base = run_dir(spark, "order_feed_ingest")
-    typed, bad = feed_ingest_job(runner.topic_stream(spark, data_dir, "order_lines"), base)
+    base = base or run_dir(spark, "order_feed_ingest")
+    typed, bad = feed_ingest_job(landed.topic_stream(spark, data_dir, "order_lines"), base)
     for w in (typed, bad):
         w.trigger(availableNow=True).start().awaitTermination()
     return spark.read.parquet(f"{base}/typed").select(*FEED_COLUMNS)
@@ -435,11 +300,12 @@ def login_append_job(source: DataFrame, base: str, view: str = "logins_stream"):
             .option("checkpointLocation", f"{base}/ck").outputMode("append"))
 
 
-def login_append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_append_stream(spark: SparkSession, data_dir: str,
+                        base: str | None = None) -> DataFrame:
     """Logins to ``/login`` selected by SQL over the login stream, appended."""
     use_utc(spark)
-    base = run_dir(spark, "login_append_stream")
-    w = login_append_job(runner.topic_stream(spark, data_dir, "login_lines"), base)
+    base = base or run_dir(spark, "login_append_stream")
+    w = login_append_job(landed.topic_stream(spark, data_dir, "login_lines"), base)
     w.trigger(availableNow=True).start().awaitTermination()
     return spark.read.parquet(f"{base}/out").select(
         "topic_partition", "msg_offset", "username", "ip", "login_time")

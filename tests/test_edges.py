@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import parse as P
 from eventide.plans import members
-from eventide.streaming import jobs, runner
+from eventide.streaming import jobs, landed
 
 
 def test_only_plain_numbers_are_numbers(spark):
@@ -44,7 +44,7 @@ def test_ingest_keeps_partitions_that_land_apart(spark, data_root):
     for part in [*parts, parts[0]]:
         (table.where(F.col("topic_partition") == part).coalesce(1).write.mode("append")
          .parquet(folder))
-        source = runner.folder_stream(spark, folder, table.schema)
+        source = landed.folder_stream(spark, folder, table.schema)
         for writer in jobs.feed_ingest_job(source, base):
             writer.trigger(availableNow=True).start().awaitTermination()
     typed = spark.read.parquet(f"{base}/typed").select("topic_partition", "msg_offset")

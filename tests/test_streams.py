@@ -1,24 +1,20 @@
-"""Stream jobs over several micro-batches: stream equals batch, restarts and
-replays change nothing.
-
-Each test lands a topic table as several files in arrival order, runs the stream
-over part of them, stops, lands the rest (plus a replayed copy of one file) and
-runs again from the same checkpoint.
-"""
+"""Stream jobs over several runs: whatever part of a topic lands first, and whatever is
+delivered again, the results equal one run over the whole table."""
 
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 
+import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventide.plans import logins as login_plans
-from eventide.plans import logs
-from eventide.streaming import jobs, patterns, runner
+from eventide.plans import ads, logs
+from eventide.streaming import jobs, landed
+from eventide.streaming.revisions import SLICE, Slices
 from tests.compare import diff
 
 
@@ -42,104 +38,11 @@ def land(spark, table_df, folder, parts: int):
     return files
 
 
-def run_twice(spark, job, table_df, schema, parts=4, first=2):
-    """Land ``first`` parts, run; land the rest and a replay of part 1, run again."""
-    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
-    incoming = tempfile.mkdtemp(prefix="incoming-", dir="/tmp")
-    files = land(spark, table_df, incoming, parts)
-    for f in files[:first]:
-        os.replace(f, os.path.join(landing, os.path.basename(f)))
-    src = runner.folder_stream(spark, landing, schema)
-    q = runner.run_available(src, job.process, f"{job.base}/checkpoint")
-    q.awaitTermination()
-    for f in files[first:]:
-        os.replace(f, os.path.join(landing, os.path.basename(f)))
-    # The first file delivered again, as a consumer replay would.
-    shutil.copy(os.path.join(landing, os.path.basename(files[0])),
-                os.path.join(landing, "part-999-replay.parquet"))
-    src = runner.folder_stream(spark, landing, schema)
-    q = runner.run_available(src, job.process, f"{job.base}/checkpoint")
-    q.awaitTermination()
-    return landing
-
-
 @pytest.fixture
 def sf(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_ip_change_stream_over_batches_with_restart(spark, sf, tmp_path):
-    table = spark.read.parquet(os.path.join(sf, "login_lines.parquet"))
-    job = jobs.ip_change_job(str(tmp_path / "ip"))
-    run_twice(spark, job, table, table.schema)
-    got = job.result(spark, "alerts")
-    assert not diff(got, sf, jobs.IP_CHANGE_STREAM_SQL)
-
-
-def test_order_timeout_stream_over_batches(spark, sf, tmp_path):
-    table = spark.read.parquet(os.path.join(sf, "order_lines.parquet"))
-    job = jobs.order_timeout_job(str(tmp_path / "orders"))
-    run_twice(spark, job, table, table.schema, parts=5, first=3)
-    got = job.result(spark, "paid").unionByName(job.result(spark, "timeout"))
-    assert not diff(got, sf, jobs.ORDER_TIMEOUT_STREAM_SQL)
-
-
-def test_overheat_stream_over_batches(spark, sf, tmp_path):
-    table = spark.read.parquet(os.path.join(sf, "sensor_readings.parquet"))
-    job = jobs.overheat_job(str(tmp_path / "heat"))
-    run_twice(spark, job, table, table.schema)
-    assert not diff(job.result(spark, "alarms"), sf, jobs.OVERHEAT_STREAM_SQL)
-
-
-def test_ad_window_stream_over_batches(spark, sf, tmp_path):
-    from eventide.plans import ads
-
-    table = spark.read.parquet(os.path.join(sf, "ad_lines.parquet"))
-    job = jobs.AdWindowStream(str(tmp_path / "ads"))
-    run_twice(spark, job, table, table.schema)
-    out = job.result(spark)
-    assert not diff(out.select("ad_id", "window_start", "window_end", "views",
-                               "allowed_views"), sf, ads.WINDOW_COUNTS_ALLOWED_SQL)
-    late = spark.read.parquet(f"{job.base}/late")
-    assert not diff(late.select("topic_partition", "msg_offset", "broker_ts", "value"), sf,
-                    ads.LATE_SIDE_OUTPUT_SQL)
-
-
-def test_pattern_step_replayed_batch_writes_nothing_new(spark, sf, tmp_path):
-    table = spark.read.parquet(os.path.join(sf, "login_lines.parquet"))
-    job = jobs.ip_change_job(str(tmp_path / "replay"))
-    job.process(table, 0)
-    first = job.result(spark, "alerts").count()
-    job.process(table, 0)
-    assert job.result(spark, "alerts").count() == first
-    job.process(table, 1)
-    assert job.result(spark, "alerts").count() == first
-
-
-def test_running_stream_restart_matches_batch(spark, sf, tmp_path):
-    from eventide.plans import sensors
-
-    table = spark.read.parquet(os.path.join(sf, "sensor_readings.parquet"))
-    base = str(tmp_path / "run")
-
-    def prepare(batch):
-        return sensors.with_temperature(batch).select(
-            "sensor_mac", "topic_partition", "msg_offset", "broker_ts", "temp")
-
-    job = jobs.RunningStream(
-        base, "sensor_mac", ["broker_ts", "topic_partition", "msg_offset"],
-        lambda: F.floor(F.unix_micros("broker_ts") / F.lit(600_000_000)).cast("bigint"),
-        "temp", prepare,
-        ["sensor_mac", "topic_partition", "msg_offset", F.col("temp").alias("temperature"),
-         "n", "running_sum"])
-    run_twice(spark, job, table, table.schema)
-    out = runner.read_outputs(spark, f"{base}/out",
-                              "sensor_mac string, topic_partition int, msg_offset bigint, "
-                              "temperature int, n bigint, running_sum bigint")
-    assert not diff(out.select("sensor_mac", "topic_partition", "msg_offset", "temperature",
-                               "n", "running_sum"), sf, sensors.RUNNING_SUM_SQL)
-
-
 def test_login_append_stream_restart(spark, sf, tmp_path):
     table = spark.read.parquet(os.path.join(sf, "login_lines.parquet"))
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
@@ -148,14 +51,12 @@ def test_login_append_stream_restart(spark, sf, tmp_path):
     base = str(tmp_path / "append")
     for i, f in enumerate(files):
         os.replace(f, os.path.join(landing, os.path.basename(f)))
-        src = runner.folder_stream(spark, landing, table.schema)
+        src = landed.folder_stream(spark, landing, table.schema)
         jobs.login_append_job(src, base).trigger(availableNow=True).start() \
             .awaitTermination()
     got = spark.read.parquet(f"{base}/out").select(
         "topic_partition", "msg_offset", "username", "ip", "login_time")
     assert not diff(got, sf, jobs.LOGIN_APPEND_STREAM_SQL)
-    assert login_plans.LOGINS_PARSED_SQL
-    assert patterns.FINAL_TIME
 
 
 def parts_of(table, folder, conditions, name):
@@ -166,30 +67,60 @@ def parts_of(table, folder, conditions, name):
     return folders
 
 
-def test_older_offsets_landing_later_are_not_replays(spark, sf, tmp_path):
-    """The odd offsets land first, then the even ones, then the odd ones again."""
-    from eventide.plans import sensors
-
-    parts = ["msg_offset % 2 = 1", "msg_offset % 2 = 0", "msg_offset % 2 = 1"]
-    never_late = 100 * 365 * 86_400
-    logins = jobs.ip_change_job(str(tmp_path / "logins"))
-    logins.delay_seconds = never_late
-    ads = jobs.AdWindowStream(str(tmp_path / "ads"), delay_seconds=never_late)
-    for job, name in ((logins, "login_lines"), (ads, "ad_lines")):
-        table = spark.read.parquet(os.path.join(sf, f"{name}.parquet"))
-        for i, part in enumerate(parts):
-            job.process(table.where(part), i)
-    assert not diff(logins.result(spark, "alerts"), sf, login_plans.IP_CHANGE_ALERT_ROWS_SQL)
-    views = jobs.parse_ads(jobs.distinct_messages(table)).where("valid").count()
-    assert ads.result(spark).agg(F.sum("views")).first()[0] == views
-
-    table = spark.read.parquet(os.path.join(sf, "sensor_readings.parquet"))
-    for folder in parts_of(table, tmp_path, parts, "sensor_readings"):
-        got = jobs.sensor_running_stream(spark, folder, base=str(tmp_path / "sensors"))
-    key = ["topic_partition", "msg_offset"]
-    wanted = sensors.with_temperature(table).select(*key)
-    assert got.count() == wanted.count()
-    assert wanted.exceptAll(got.select(*key)).count() == 0
+#: Half of the topic partitions, then the odd and the even offsets of the others, then a replay.
+APART = ["topic_partition % 2 = 1", "topic_partition % 2 = 0 AND msg_offset % 2 = 1",
+         "topic_partition % 2 = 0 AND msg_offset % 2 = 0", "topic_partition % 2 = 1"]
+
+
+@pytest.mark.parametrize("stream, table, sql", [
+    (jobs.login_ip_change_stream, "login_lines", jobs.IP_CHANGE_STREAM_SQL),
+    (jobs.order_timeout_stream, "order_lines", jobs.ORDER_TIMEOUT_STREAM_SQL),
+    (jobs.sensor_overheat_stream, "sensor_readings", jobs.OVERHEAT_STREAM_SQL),
+    (jobs.sensor_running_stream, "sensor_readings", jobs.SENSOR_RUNNING_STREAM_SQL),
+    (jobs.ad_window_stream, "ad_lines", ads.WINDOW_COUNTS_ALLOWED_SQL),
+    (jobs.ad_hourly_distinct_stream, "ad_lines", jobs.AD_HOURLY_DISTINCT_STREAM_SQL),
+], ids=lambda v: getattr(v, "__name__", ""))
+def test_streams_equal_one_run_however_messages_land(spark, sf, tmp_path, stream, table, sql):
+    rows = spark.read.parquet(os.path.join(sf, f"{table}.parquet"))
+    for folder in parts_of(rows, tmp_path, APART, table):
+        got = stream(spark, folder, base=str(tmp_path / "job"))
+    assert not diff(got, sf, sql)
+
+
+def test_late_views_are_corrected_too(spark, sf, tmp_path):
+    rows = spark.read.parquet(os.path.join(sf, "ad_lines.parquet"))
+    job = jobs.ad_window_job(str(tmp_path / "job"))
+    for folder in parts_of(rows, tmp_path, APART, "ad_lines"):
+        job.run(landed.topic_stream(spark, folder, "ad_lines"))
+    assert not diff(job.result(spark, "late").drop(SLICE), sf, ads.LATE_SIDE_OUTPUT_SQL)
+
+
+def test_a_run_that_fails_half_way_is_made_good(spark, sf, tmp_path):
+    job = jobs.order_timeout_job(str(tmp_path / "job"))
+    whole = job.compute
+
+    def broken(rows):
+        paid = whole(rows)["paid"]
+        return {"paid": paid, "timeout": paid.withColumn("outcome", F.raise_error(F.lit("stopped")))}
+
+    job.compute = broken
+    with pytest.raises(StreamingQueryException):
+        job.run(landed.topic_stream(spark, sf, "order_lines"))
+    assert job.result(spark, "paid").count() == 0
+    job.compute = whole
+    job.run(landed.topic_stream(spark, sf, "order_lines"))
+    both = job.result(spark, "paid").unionByName(job.result(spark, "timeout"))
+    assert not diff(both.drop(SLICE), sf, jobs.ORDER_TIMEOUT_STREAM_SQL)
+
+
+def test_only_slices_that_can_change_are_revised():
+    day = Slices(np.arange(6), np.arange(10, 70, 10), np.array([False] * 5 + [True]))
+    revised, read = day.to_revise(delay=1, reach=5)
+    assert revised.tolist() == [False] * 4 + [True] * 2
+    assert read.tolist() == [False] * 3 + [True] * 3
+    # A new maximum is carried on until a later slice exceeds it.
+    jump = Slices(np.arange(6), np.array([10, 45, 30, 40, 50, 60]), np.arange(6) == 1)
+    assert jump.to_revise(delay=1, reach=None)[0].tolist() == [False, True, True, True, True, False]
 
 
 def test_word_counts_are_corrected_when_earlier_lines_land_later(spark, sf, tmp_path):
