@@ -49,10 +49,10 @@ def test_ingest_keeps_partitions_that_land_apart(spark, data_root):
             writer.trigger(availableNow=True).start().awaitTermination()
     typed = spark.read.parquet(f"{base}/typed").select("topic_partition", "msg_offset")
     bad = spark.read.parquet(f"{base}/quarantine").select("topic_partition", "msg_offset")
-    landed = typed.union(bad)
+    taken = typed.union(bad)
     wanted = table.select("topic_partition", "msg_offset").distinct()
-    assert landed.count() == wanted.count()
-    assert wanted.exceptAll(landed).count() == 0
+    assert taken.count() == wanted.count()
+    assert wanted.exceptAll(taken).count() == 0
 
 
 def test_lines_of_text_files_are_numbered_across_blocks(spark, tmp_path):
