@@ -5,10 +5,13 @@ All texts are made up for these tests.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import json
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from eventide.llm.exact_duplicates import exact_duplicates, grow_directory
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.personal_data import PATTERNS, personal_data
 from eventide.llm.url_filter import UrlRules
-from eventide.llm.web_archive import derive
+from eventide.llm.web_archive import derive, derive_records
 
 WORDS = ["stone", "river", "Über", "ñandú", "walks", "slow", "light", "under", "bread", "!!"]
 SCHEMA = "doc_id long, text string, lang string, source string, key string, size int, number int"
@@ -262,3 +265,28 @@ def test_archive_records_refer_to_their_response(spark):
         ("metadata", "<urn:x>"), ("conversion", "<urn:x>")]
     assert b"T\na & b c" in bytes(rows[1].record) and b"sha1:AAA" in bytes(rows[1].record)
     assert b'"links": ["/l"]' in bytes(rows[0].record)
+
+
+def test_archive_records_keep_all_headers_and_unpack_the_body(spark):
+    """A response made up for this test: repeated headers, chunks, gzip and links of all kinds."""
+    page = "<TITLE>T &amp; U</TITLE><a class=x href=/a>é</a><a href='/b c'>2</a><A\nHREF=\"/d?x&gt;y\">3</a>"
+    packed = gzip.compress(page.encode())
+    chunks = b"".join(b"%x;n=1\r\n%s\r\n" % (len(c), c) for c in (packed[:9], packed[9:])) + b"0\r\n\r\n"
+    record = (b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:y>\r\n\r\nHTTP/1.1 200 OK\r\n"
+              b"Set-Cookie: a=1\r\nSet-Cookie: b=2\r\nTransfer-Encoding: chunked\r\n"
+              b"Content-Encoding: gzip\r\n\r\n" + chunks)
+    rows = derive(spark.createDataFrame([(record,)], "record binary")).collect()
+    described = json.loads(bytes(rows[0].record).split(b"\r\n\r\n")[1])
+    assert [v for k, v in described["http"] if k == "Set-Cookie"] == ["a=1", "b=2"]
+    assert described["links"] == ["/a", "/b c", "/d?x>y"] and described["title"] == "T & U"
+    assert bytes(rows[1].record).split(b"\r\n\r\n")[1].decode() == "T & U\né23"
+
+
+@pytest.mark.parametrize("piece", ["<a href ", "<p ", "<title ", "<!-- ", "<script ", "</script ", "<a href = "])
+def test_pages_of_unclosed_tags_take_linear_time(piece):
+    record = (b"WARC/1.0\r\nWARC-Type: response\r\n\r\nHTTP/1.1 200 OK\r\n\r\n"
+              + piece.encode() * (1_000_000 // len(piece)))
+    for end in (b"", b">"):
+        begin = time.process_time()
+        assert len(derive_records(record + end)) == 2
+        assert time.process_time() - begin < 2
