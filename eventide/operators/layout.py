@@ -15,14 +15,6 @@ def rebalance(df: DataFrame, tasks: int) -> DataFrame:
     return df.repartition(tasks)
 
 
-def partition_by_key(df: DataFrame, tasks: int, *keys: str, by_range: bool = False
-                     ) -> DataFrame:
-    """Lay rows out by key: hash partitioning, or range partitioning for sorted output."""
-    if by_range:
-        return df.repartitionByRange(tasks, *keys)
-    return df.repartition(tasks, *keys)
-
-
 def key_bucket(key: str, buckets: int, null_bucket: int = 0):
     """Bucket number of a key: a hash modulo ``buckets``; null keys go to ``null_bucket``."""
     return (F.when(F.col(key).isNull(), F.lit(null_bucket))
@@ -47,6 +39,22 @@ def bucket_layout(df: DataFrame, key: str, buckets: int, path: str,
     return back.select(*df.columns, F.col("bucket").cast("int").alias("bucket"))
 
 
-def replicate_rows(df: DataFrame, copies: int, name: str = "shard") -> DataFrame:
-    """Copy each row to ``copies`` numbered shards 0..copies-1."""
-    return df.select(F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(name), "*")
+def range_layout(df: DataFrame, order: list[str], ties: list[str], rows_per_file: int, path: str
+                 ) -> DataFrame:
+    """Write ``df`` in ``order`` over files of at most ``rows_per_file`` rows, and return it
+    read back with ``file_no``, the place of its file along the order.
+
+    Ranges are cut at quantiles of a sample. A hash of ``ties`` splits rows that are equal in
+    ``order``, so a key of any size is spread over as many tasks and files as it needs. Each
+    task fills its files one after another; there are at most twice as many files as needed.
+    """
+    tasks = max(1, df.count() // (4 * rows_per_file))
+    columns = [*order, F.xxhash64(*ties)]
+    (df.repartitionByRange(tasks, *columns).sortWithinPartitions(*columns)
+     .write.option("maxRecordsPerFile", rows_per_file).parquet(path))
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    # Names begin with the numbers of task and file, so they sort along the order.
+    names = sorted(f.rsplit("/", 1)[-1] for f in back.inputFiles())
+    numbers = df.sparkSession.createDataFrame(list(enumerate(names)), "file_no int, _name string")
+    return (back.withColumn("_name", F.col("_metadata.file_name")).join(numbers, "_name")
+            .select(*df.columns, "file_no"))

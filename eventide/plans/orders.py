@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parse import utc_day
@@ -20,7 +20,7 @@ from eventide.operators import patterns, scans
 from eventide.operators.changelog import retract_log
 from eventide.operators.relational import earliest_by, latest_by
 from eventide.session import run_dir, use_utc
-from eventide.sinks import stores
+from eventide.sinks import outbox, stores
 from eventide.sources.tables import distinct_messages, read_table
 
 PAY_WITHIN_SECONDS = 900
@@ -175,27 +175,27 @@ def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.date_trunc("hour", "broker_ts"), ["status"])
 
 
-def alert_messages_of(order_lines: DataFrame) -> DataFrame:
-    """Timeouts as message values ``order_id,created_time,timeout_time``."""
-    fmt = "yyyy-MM-dd HH:mm:ss.SSS"
-    t = payment_timeouts_of(order_lines)
-    return t.select(F.concat_ws(",", "order_id", F.date_format("created_time", fmt),
-                                F.date_format("timeout_time", fmt)).alias("value"))
+def alert_value() -> Column:
+    """A timeout as a message value ``order_id,created_time,timeout_time``."""
+    times = [F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSS") for c in ("created_time", "timeout_time")]
+    return F.concat_ws(",", "order_id", *times)
 
 
-def alerts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_to_topic(spark: SparkSession, data_dir: str, base: str | None = None,
+                    broker: dict[str, str] | None = None, topic: str = "order_alerts") -> DataFrame:
     """Publish unpaid-order timeouts as text messages to an output topic.
 
-    Without a configured broker the topic is a landing folder of message files.
-    Returns the published values, each timeout once.
+    ``broker`` holds the options of Spark's Kafka writer; without it the topic is a folder of
+    message files below ``base``. Called again with the same ``base``, only what was not sent
+    is sent. Returns the message values, each timeout once.
     """
     use_utc(spark)
-    values = alert_messages_of(read_table(spark, data_dir, "order_lines"))
-    out = run_dir(spark, "order_alerts_to_topic")
-    values.write.mode("errorifexists").parquet(f"{out}/values")
-    saved = spark.read.parquet(f"{out}/values")
-    stores.publish_to_folder(saved, f"{out}/topic")
-    return saved
+    base = base or run_dir(spark, "order_alerts_to_topic")
+    keys = ["create_partition", "create_offset"]
+    timeouts = payment_timeouts_of(read_table(spark, data_dir, "order_lines"))
+    outbox.deliver(timeouts.select(*keys, alert_value().alias("value")), keys, f"{base}/outbox",
+                   outbox.sender(topic, broker, f"{base}/{topic}"))
+    return spark.read.parquet(f"{base}/outbox/stored").select("value")
 
 
 def lines_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,11 @@ rows to an external store with one connection per task."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import run_dir, ship_package
-from eventide.sinks.stores import JsonLinesStore, write_partitions
+from eventide.sinks.stores import JsonLinesStore, Store, write_to_store
 from eventide.sources.cells import latest_cells, scan_family
 from eventide.sources.tables import read_table
 
@@ -31,19 +29,21 @@ def profile_rows(cells: DataFrame) -> DataFrame:
                 F.concat_ws(":", "family", "qualifier"), F.col("value")))).alias("fields")))
 
 
-def store_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write profile rows in parallel to an external store, one connection per task,
-    and return what the store holds.
+def store_export(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Write profile rows in parallel to an external store, one connection per task, and
+    return the rows.
 
-    The store client here writes one JSON-lines file per task into a folder;
-    another client (a database or key-value store) plugs in through
-    :func:`eventide.sinks.stores.write_partitions` the same way.
+    ``store`` is the caller's client. Without one, rows go to JSON lines in a shared folder
+    and are returned as that store holds them.
     """
     ship_package(spark)
     rows = profile_rows(read_table(spark, data_dir, "profile_cells"))
-    target = run_dir(spark, "profile_store_export")
-    write_partitions(rows, partial(JsonLinesStore, target))
-    return spark.read.schema("row_key string, fields map<string,string>").json(target)
+    if store is not None:
+        write_to_store(rows, store)
+        return rows
+    folder = run_dir(spark, "profile_store_export")
+    write_to_store(rows, JsonLinesStore(folder))
+    return spark.read.schema("row_key string, fields map<string,string>").json(f"{folder}/rows")
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests.

@@ -8,13 +8,16 @@ aggregation, which is insensitive to a hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parse import utc_day
+from eventide.functions.parse import bucket_of, utc_day
 from eventide.functions.records import ARRIVAL_ORDER, parse_sensors
 from eventide.operators import patterns, scans
-from eventide.operators.layout import bucket_layout, rebalance
+from eventide.operators.folds import fold_groups
+from eventide.operators.layout import bucket_layout, range_layout, rebalance
 from eventide.operators.relational import earliest_by
 from eventide.session import run_dir, use_utc
 from eventide.sinks.files import write_routed
@@ -237,6 +240,58 @@ def layout_by_key(spark: SparkSession, data_dir: str, buckets: int = 64) -> Data
     return bucket_layout(r, "sensor_mac", buckets, out)
 
 
+def archive_by_range(spark: SparkSession, data_dir: str, rows_per_file: int = 20_000) -> DataFrame:
+    """Write all readings sorted by sensor and time, in numbered files of limited size, and
+    return them with their ``file_no``."""
+    r = read_table(spark, data_dir, "sensor_readings")
+    return range_layout(r, ["sensor_mac", "reading_time"], ["topic_partition", "msg_offset"],
+                        rows_per_file, run_dir(spark, "sensor_archive_by_range"))
+
+
+def larger_rise(earlier: Column, later: Column) -> Column:
+    """The largest rise over two neighbouring stretches of readings.
+
+    A stretch knows its lowest reading (the last of equals), its highest one (the first of
+    equals) and the pair with the largest rise. Of equal rises the one that ends first counts,
+    then the one that begins last.
+    """
+    across = F.struct((later.high.temp - earlier.low.temp).alias("rise"), earlier.low.alias("begin"),
+                      later.high.alias("end"))
+    ends_first = (across.rise == later.best.rise) & (across.end.place < later.best.end.place)
+    second = F.when((across.rise > later.best.rise) | ends_first, across).otherwise(later.best)
+    return F.struct(
+        F.when(later.low.temp <= earlier.low.temp, later.low).otherwise(earlier.low).alias("low"),
+        F.when(later.high.temp > earlier.high.temp, later.high).otherwise(earlier.high).alias("high"),
+        F.when(second.rise > earlier.best.rise, second).otherwise(earlier.best).alias("best"))
+
+
+def single_reading(place: Column) -> Column:
+    """A stretch of one reading, without a rise."""
+    reading = F.struct(place.alias("place"), F.col("read_time").alias("time"), F.col("temp").alias("temp"))
+    best = F.struct(F.lit(0).alias("rise"), reading.alias("begin"), reading.alias("end"))
+    return F.struct(reading.alias("low"), reading.alias("high"), best.alias("best"))
+
+
+def largest_rise(spark: SparkSession, data_dir: str,
+                 start: Callable[[Column], Column] = single_reading,
+                 merge: Callable[[Column, Column], Column] = larger_rise) -> DataFrame:
+    """Each sensor's largest temperature rise of a UTC day, between any two readings.
+
+    ``start`` and ``merge`` (see :func:`eventide.operators.folds.fold_groups`) may be replaced
+    by others with a ``best`` pair, for example the largest fall.
+    """
+    use_utc(spark)
+    readings = valid_readings(read_table(spark, data_dir, "sensor_readings")).select(
+        "sensor_mac", utc_day("read_time").alias("day"), "read_time", "temp", *TIES)
+    best = fold_groups(readings, ["sensor_mac", "day"], ["read_time", *TIES],
+                       bucket_of("read_time", SCAN_BUCKET_SECONDS), start, merge).select(
+        "sensor_mac", "day", "folded.best.*")
+    return best.where("rise > 0").select(
+        "sensor_mac", "day", "rise", F.col("begin.time").alias("low_time"),
+        F.col("begin.temp").alias("low_temp"), F.col("end.time").alias("high_time"),
+        F.col("end.temp").alias("high_temp"))
+
+
 def connect_logs_and_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two differently typed inputs, each mapped by its own function, then merged:
     log text gets the suffix ``abc``; integer temperatures are scaled by ten."""
@@ -410,3 +465,20 @@ SELECT sensor_mac, make_timestamp(s * 1000000) AS window_start,
        make_timestamp((s + 60) * 1000000) AS window_end, max(temp) AS temp_max
 FROM hits GROUP BY sensor_mac, s
 """
+
+LARGEST_RISE_SQL = READINGS_TYPED_SQL + """,
+r AS (SELECT *, CAST(read_time AS DATE) AS day FROM valid_rows),
+lows AS (SELECT *, min(temp) OVER (PARTITION BY sensor_mac, day
+                                   ORDER BY read_time, topic_partition, msg_offset
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS low FROM r),
+best AS (SELECT * FROM lows WHERE temp > low
+         QUALIFY row_number() OVER (PARTITION BY sensor_mac, day ORDER BY temp - low DESC,
+                                    read_time, topic_partition, msg_offset) = 1)
+SELECT sensor_mac, day, temp - low AS rise,
+       (SELECT max(e.read_time) FROM r e
+        WHERE e.sensor_mac = b.sensor_mac AND e.day = b.day AND e.temp = b.low
+          AND (e.read_time, e.topic_partition, e.msg_offset)
+              < (b.read_time, b.topic_partition, b.msg_offset)) AS low_time,
+       low AS low_temp, read_time AS high_time, temp AS high_temp
+FROM best b
+"""

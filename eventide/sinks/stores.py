@@ -4,18 +4,23 @@ writers to caller-supplied stores, and message topics.
 Keyed stores are kept as Parquet snapshots: an upsert merges the new rows with the
 current snapshot (last write per key wins by an explicit order column) and writes
 a new snapshot folder. Merging the same rows again gives the same snapshot, so a
-replayed batch changes nothing. External stores get one connection per task
-through :func:`write_partitions`.
+replayed batch changes nothing. External stores plug in through :func:`write_to_store`.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable, Iterable, Sequence
-from typing import Protocol
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice
+from typing import Any, Protocol
 
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.types import StructType
 
 from eventide.operators.relational import latest_by
 
@@ -107,63 +112,125 @@ def put_cells(cells: DataFrame, path: str) -> DataFrame:
     return upsert(cells, path, ["row_key", "family", "qualifier"], ["version"], ["value"])
 
 
-class PartitionWriter(Protocol):
-    """A connection to an external store, opened once per task."""
+class Connection(Protocol):
+    """What one task writes through. Nothing it writes may be visible before the store commits."""
 
     def write_batch(self, rows: list[Row]) -> None: ...
 
-    def close(self) -> None: ...
+    def close(self) -> Any:
+        """End the task's writing; the result tells the store what to commit."""
 
+    def cancel(self) -> None:
+        """Take back what this task has written, after an error."""
 
-def write_partitions(df: DataFrame, open_writer: Callable[[int], PartitionWriter],
-                     batch_size: int = 1000) -> None:
-    """Write every partition through its own connection, in batches of rows.
 
-    ``open_writer(partition_id)`` runs on the executor, once per task; the writer
-    gets lists of at most ``batch_size`` rows and is closed when the task ends.
-    """
-    def run(rows: Iterable[Row]) -> None:
-        from pyspark import TaskContext
+class Store(Protocol):
+    """A caller's client of an external store. It is sent to every task, so it must pickle."""
+
+    def open(self, task: int) -> Connection: ...
+
+    def commit(self, written: list[Any]) -> None:
+        """Make the work of all tasks visible; called once, when every task has succeeded."""
+
+    def abort(self, written: list[Any]) -> None:
+        """Take back the work of the tasks that succeeded, when another has failed."""
+
+
+@dataclass
+class TaskWritten(WriterCommitMessage):
+    written: Any
+
 
-        writer = open_writer(TaskContext.get().partitionId())
+class StoreWriter(DataSourceWriter):
+    """Spark's write protocol on top of a caller's store."""
+
+    def __init__(self, store: Store, batch_size: int) -> None:
+        self.store, self.batch_size = store, batch_size
+
+    def write(self, iterator: Iterator[Row]) -> TaskWritten:
+        connection = self.store.open(TaskContext.get().taskAttemptId())
         try:
-            batch: list[Row] = []
-            for row in rows:
-                batch.append(row)
-                if len(batch) >= batch_size:
-                    writer.write_batch(batch)
-                    batch = []
-            if batch:
-                writer.write_batch(batch)
-        finally:
-            writer.close()
+            while batch := list(islice(iterator, self.batch_size)):
+                connection.write_batch(batch)
+            return TaskWritten(connection.close())
+        except BaseException:
+            connection.cancel()
+            raise
+
+    def commit(self, messages: list[TaskWritten | None]) -> None:
+        self.store.commit([m.written for m in messages if m])
+
+    def abort(self, messages: list[TaskWritten | None]) -> None:
+        self.store.abort([m.written for m in messages if m])
 
-    df.foreachPartition(run)
+
+def write_to_store(df: DataFrame, store: Store, batch_size: int = 1000) -> None:
+    """Write ``df`` in parallel to a caller's store, one connection per task.
+
+    The store commits once, after all tasks; if one fails for good, nothing is published.
+    """
+    class CallersStore(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "callers_store"
+
+        def writer(self, schema: StructType, overwrite: bool) -> StoreWriter:
+            return StoreWriter(store, batch_size)
+
+    df.sparkSession.dataSource.register(CallersStore)
+    df.write.format("callers_store").mode("append").save()
 
 
 class JsonLinesStore:
-    """A store client writing each task's rows to its own JSON-lines file in a folder
-    shared by all executors. Re-writing a partition replaces that task's file."""
+    """A store of JSON lines in a folder shared by all executors, at any address Arrow opens.
+
+    Tasks write files below ``staged``; the commit moves them to ``rows``.
+    """
+
+    def __init__(self, folder: str) -> None:
+        self.folder = folder
+
+    def place(self) -> tuple[Any, str]:
+        from pyarrow import fs
+
+        return fs.FileSystem.from_uri(self.folder)
 
-    def __init__(self, folder: str, partition_id: int):
-        import json
+    def open(self, task: int) -> JsonLinesFile:
+        return JsonLinesFile(self, f"task-{task:06d}-{uuid.uuid4().hex}.json")
 
-        self._json = json
-        local = folder.removeprefix("file:")
-        os.makedirs(local, exist_ok=True)
-        self._final = os.path.join(local, f"part-{partition_id:05d}.json")
-        self._tmp = self._final + ".inprogress"
-        self._fh = open(self._tmp, "w", encoding="utf-8")
+    def commit(self, written: list[str]) -> None:
+        files, folder = self.place()
+        files.create_dir(f"{folder}/rows", recursive=True)
+        for name in written:
+            files.move(f"{folder}/staged/{name}", f"{folder}/rows/{name}")
+
+    def abort(self, written: list[str]) -> None:
+        files, folder = self.place()
+        for name in written:
+            files.delete_file(f"{folder}/staged/{name}")
+
+
+class JsonLinesFile:
+    """One task's file of a :class:`JsonLinesStore`."""
+
+    def __init__(self, store: JsonLinesStore, name: str) -> None:
+        self.store, self.name = store, name
+        files, folder = store.place()
+        files.create_dir(f"{folder}/staged", recursive=True)
+        self.out = files.open_output_stream(f"{folder}/staged/{name}")
 
     def write_batch(self, rows: list[Row]) -> None:
-        for r in rows:
-            self._fh.write(self._json.dumps(r.asDict(recursive=True), default=str,
-                                            ensure_ascii=False))
-            self._fh.write("\n")
-
-    def close(self) -> None:
-        self._fh.close()
-        os.replace(self._tmp, self._final)
+        for row in rows:
+            line = json.dumps(row.asDict(recursive=True), default=str, ensure_ascii=False)
+            self.out.write(line.encode() + b"\n")
+
+    def close(self) -> str:
+        self.out.close()
+        return self.name
+
+    def cancel(self) -> None:
+        self.out.close()
+        self.store.abort([self.name])
 
 
 def publish(values: DataFrame, topic: str, options: dict[str, str]) -> None:

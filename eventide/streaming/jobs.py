@@ -24,6 +24,8 @@ from eventide.plans import logs as log_plans
 from eventide.plans import orders as order_plans
 from eventide.plans import sensors as sensor_plans
 from eventide.session import run_dir, use_utc
+from eventide.sinks import outbox
+from eventide.sinks.stores import path_exists
 from eventide.streaming import landed
 from eventide.streaming.revisions import SLICE, WATERMARK, RevisedStream
 
@@ -128,6 +130,46 @@ def sensor_overheat_stream(spark: SparkSession, data_dir: str,
     return job.result(spark, "alarms").drop(SLICE)
 
 
+# One feed of all alerts --------------------------------------------------------
+
+def alert_feed_stream(spark: SparkSession, data_dir: str, base: str | None = None,
+                      broker: dict[str, str] | None = None, topic: str = "alerts") -> DataFrame:
+    """Alerts of logins, unpaid orders and hot sensors as one feed of messages.
+
+    Progress, state and messages are kept below ``base``; called again with it, the job goes on
+    where it stopped. Messages are sent to ``topic`` on the broker whose options are given, or
+    to a folder of that name. A timeout is sent once an order event after its deadline has
+    been seen; until then the returned feed lists it as if no more input came.
+    """
+    use_utc(spark)
+    base = base or run_dir(spark, "alert_feed_stream")
+    logins, orders, heat = (ip_change_job(f"{base}/logins"), order_timeout_job(f"{base}/orders"),
+                            overheat_job(f"{base}/sensors"))
+    for job, table in ((logins, "login_lines"), (orders, "order_lines"), (heat, "sensor_readings")):
+        job.run(landed.topic_stream(spark, data_dir, table))
+
+    def messages(alerts: DataFrame, kind: str, subject: str, time: str, part: str, place: str) -> DataFrame:
+        text = F.concat_ws(",", F.lit(kind), subject, F.date_format(time, "yyyy-MM-dd HH:mm:ss.SSS"))
+        return alerts.select(F.lit(kind).alias("alert_type"), F.col(subject).alias("subject"),
+                             F.col(time).alias("alert_time"), F.col(part).alias("topic_partition"),
+                             F.col(place).alias("msg_offset"), text.alias("message"))
+
+    unpaid = messages(orders.result(spark, "timeout"), "unpaid_order", "order_id", "deadline",
+                      "create_partition", "create_offset")
+    others = messages(logins.result(spark, "alerts"), "ip_change", "username", "login_time",
+                      *TOPIC_KEY).unionByName(
+        messages(heat.result(spark, "alarms"), "overheat", "sensor_mac", "reading_time", *TOPIC_KEY))
+    settled = others
+    if path_exists(spark, f"{orders.base}/revisions"):
+        newest = orders.newest_event(spark).first().newest
+        passed = F.lit(newest) - F.expr(f"make_dt_interval(0, 0, 0, {orders.delay_seconds})")
+        settled = others.unionByName(unpaid.where(F.col("alert_time") < passed))
+    outbox.deliver(settled.withColumnRenamed("message", "value"),
+                   ["alert_type", *TOPIC_KEY], f"{base}/outbox",
+                   outbox.sender(topic, broker, f"{base}/{topic}"))
+    return others.unionByName(unpaid)
+
+
 # Per-key running aggregates ----------------------------------------------------
 
 def sensor_running_job(base: str) -> RevisedStream:
@@ -401,3 +443,15 @@ SELECT topic_partition, msg_offset, broker_ts, order_id, status, event_time, pri
 LOGIN_APPEND_STREAM_SQL = login_plans.LOGINS_PARSED_SQL + """
 SELECT topic_partition, msg_offset, username, ip, login_time FROM logins WHERE url = '/login'
 """
+
+ALERT_FEED_SQL = f"""
+SELECT *, alert_type || ',' || subject || ',' || strftime(alert_time, '%Y-%m-%d %H:%M:%S.%g') AS message
+FROM (
+  SELECT 'ip_change' AS alert_type, username AS subject, login_time AS alert_time, topic_partition,
+         msg_offset FROM ({IP_CHANGE_STREAM_SQL})
+  UNION ALL
+  SELECT 'unpaid_order', order_id, deadline, create_partition, create_offset
+  FROM ({ORDER_TIMEOUT_STREAM_SQL}) WHERE outcome = 'timeout'
+  UNION ALL
+  SELECT 'overheat', sensor_mac, reading_time, topic_partition, msg_offset FROM ({OVERHEAT_STREAM_SQL}))
+"""

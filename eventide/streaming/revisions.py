@@ -159,6 +159,12 @@ class RevisedStream:
         """The rows that are not behind their watermark."""
         return rows.where(F.col(WATERMARK).isNull() | (F.col(self.event_col) >= F.col(WATERMARK)))
 
+    def newest_event(self, spark: SparkSession) -> DataFrame:
+        """One row with the largest event time of the last slice, as ``newest``."""
+        rows = spark.read.parquet(f"{self.base}/rows")
+        last = spark.read.parquet(f"{self.base}/revisions").agg(F.max(SLICE)).first()[0]
+        return rows.where(F.col(SLICE) == last).agg(F.max(self.event_col).alias("newest"))
+
     def result(self, spark: SparkSession, name: str) -> DataFrame:
         """An output as it stands after the last run, with the slice of each row."""
         schema = f"{self.outputs[name]}, {SLICE} bigint"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import ads, catalog, logins, logs, members, orders, profiles, sensors, topics
 from eventide.streaming import jobs as streams
+from eventide.streaming import archive, status_board
 from tests.compare import diff, duck
 
 CASES = [
@@ -87,6 +88,10 @@ CASES = [
     (streams.ad_hourly_distinct_stream, streams.AD_HOURLY_DISTINCT_STREAM_SQL),
     (streams.order_feed_ingest, streams.FEED_INGEST_SQL),
     (streams.login_append_stream, streams.LOGIN_APPEND_STREAM_SQL),
+    (streams.alert_feed_stream, streams.ALERT_FEED_SQL),
+    (status_board.order_status_board_stream, status_board.STATUS_BOARD_SQL),
+    (archive.topic_archive_stream, archive.LEDGER_SQL),
+    (sensors.largest_rise, sensors.LARGEST_RISE_SQL),
 ]
 
 SCALES = os.environ.get("TEST_SCALES", "sf0.01,odd").split(",")

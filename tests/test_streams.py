@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.plans import ads, logs
-from eventide.streaming import jobs, landed
+from eventide.streaming import archive, jobs, landed
 from eventide.streaming.revisions import SLICE, Slices
 from tests.compare import diff
 
@@ -113,6 +113,22 @@ def test_a_run_that_fails_half_way_is_made_good(spark, sf, tmp_path):
     assert not diff(both.drop(SLICE), sf, jobs.ORDER_TIMEOUT_STREAM_SQL)
 
 
+def test_archive_takes_each_message_once_in_any_order(spark, sf, tmp_path):
+    topic = archive.Archive(str(tmp_path / "archive"))
+    rows = spark.read.parquet(os.path.join(sf, "login_lines.parquet"))
+    sizes = []
+    for folder in parts_of(rows, tmp_path, APART, "login_lines"):
+        topic.run(landed.topic_stream(spark, folder, "login_lines"))
+        sizes.append(topic.ledger(spark).count())
+    # A batch repeated after its commit, and one that stopped before it.
+    topic.take(rows, 3)
+    rows.withColumn("value", F.lit("half")).write.parquet(f"{topic.base}/messages/attempt=b000000009-x")
+    assert topic.messages(spark).exceptAll(rows.distinct()).count() == 0
+    assert topic.messages(spark).count() == rows.distinct().count()
+    assert sizes[1] > sizes[2] == sizes[3]
+    assert not diff(topic.ledger(spark), sf, f"SELECT * FROM ({archive.LEDGER_SQL}) WHERE topic = 'login_lines'")
+
+
 def test_only_slices_that_can_change_are_revised():
     day = Slices(np.arange(6), np.arange(10, 70, 10), np.array([False] * 5 + [True]))
     revised, read = day.to_revise(delay=1, reach=5)
