@@ -30,6 +30,9 @@ from eventide.llm.common import saved, text_bytes, with_package
 
 BUCKET_KEYS = 512
 MOST_BUCKETS = 1 << 16
+#: Different texts that a task holds to fold copies into, and entries it sends at a time.
+HELD_BYTES = 32 << 20
+ENTRY_ROWS = 1_000
 
 
 def signed_key(text: bytes) -> int:
@@ -79,22 +82,40 @@ def key_prefix(key: str, bits: int):
 
 
 def entries(bits: int, starts: np.ndarray):
-    """Fold each batch of documents into one entry per different text."""
+    """Fold the documents of a task into one entry per different text.
+
+    Texts are held until they fill ``HELD_BYTES``, so a text with many copies leaves a task
+    a few times at most, however many rows hold it.
+    """
+    def packed(seen: dict[bytes, list[int]]) -> Iterator[pa.RecordBatch]:
+        keys = np.array([signed_key(t) for t in seen], dtype=np.int64)
+        prefixes = (keys.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+        buckets = np.searchsorted(starts, prefixes, side="right") - 1
+        texts, kept = list(seen), list(seen.values())
+        for at in range(0, len(texts), ENTRY_ROWS):
+            some = slice(at, at + ENTRY_ROWS)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(buckets[some], pa.int64()), pa.array(keys[some]),
+                 pa.array(texts[some], pa.binary()), pa.array([e[0] for e in kept[some]], pa.int64()),
+                 pa.array([e[1] for e in kept[some]], pa.int64())],
+                ["bucket", "key", "text", "keep_id", "copies"])
+
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[bytes, list[int]] = {}
+        held = 0
         for batch in batches:
-            seen: dict[bytes, list[int]] = {}
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                entry = seen.setdefault(text.as_py().lower(), [doc_id, 0])
+                body = text.as_py().lower()
+                entry = seen.get(body)
+                if entry is None:
+                    entry = seen[body] = [doc_id, 0]
+                    held += len(body)
                 entry[0] = max(entry[0], doc_id)
                 entry[1] += 1
-            keys = np.array([signed_key(t) for t in seen], dtype=np.int64)
-            prefixes = (keys.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
-            buckets = np.searchsorted(starts, prefixes, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(buckets, pa.int64()), pa.array(keys), pa.array(list(seen), pa.binary()),
-                 pa.array([e[0] for e in seen.values()], pa.int64()),
-                 pa.array([e[1] for e in seen.values()], pa.int64())],
-                ["bucket", "key", "text", "keep_id", "copies"])
+            if held > HELD_BYTES:
+                yield from packed(seen)
+                seen, held = {}, 0
+        yield from packed(seen)
     return fold
 
 

@@ -12,7 +12,7 @@ A mix names spans of documents, so it is small; ``mixed_texts`` cuts the texts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,9 @@ TOTAL_SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 65_536
+#: Shards drawn together by one task, and block slots made by one task.
+GROUP_SHARDS = 1024
+TASK_SLOTS = 100_000
 SEED = 7
 
 
@@ -78,6 +81,18 @@ def draw_shards(quotas: Sequence[int], shard_blocks: int, seed: int) -> list[tup
     return rows
 
 
+def draws_of_groups(groups: Iterator[pa.RecordBatch], shard_blocks: int, seed: int
+                    ) -> Iterator[pa.RecordBatch]:
+    """Divide the blocks of each group of shards among its shards."""
+    for batch in groups:
+        for group, sources, firsts, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            rows = [(group * GROUP_SHARDS + shard, sources[i], firsts[i] + first, count)
+                    for shard, i, first, count in draw_shards(counts, shard_blocks, seed + 1 + group)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64()))],
+                ["shard", "number", "first", "count"])
+
+
 def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
     """Pseudorandom permutation of ``0 .. size - 1``, another one for every key.
 
@@ -123,9 +138,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The documents with their sizes and targets, and the spans that the mix takes.
 
     The first table has ``doc_id, size, source_size, target``, one row per row of
-    ``docs``. The second has one row per document and block taken: ``shard``, ``slot``
-    (place of the block in its source's sequence), ``doc_id``, ``first_word`` and
-    ``words``. The sources' weights repeat in their order, null being the last source.
+    ``docs``. The second has one row per document and block taken: ``shard``, ``number`` (of the source), ``slot``
+    (place of the block in its source's sequence), ``offset`` (place of the span in the
+    block), ``doc_id``, ``first_word`` and ``words``. The sources' weights repeat in their order, null being the last source.
     Null and empty texts have size 0 and are never taken. Equal input gives equal
     output. Other columns are ignored; empty tables give empty results.
     """
@@ -158,27 +173,38 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     passes = [int(t // n) if n else 0 for _, _, n, t in sources]
     rest = [int(round(t - p * n)) for p, (_, _, n, t) in zip(passes, sources)]
     quotas = [p * b + -(-r // block_words) for p, b, r in zip(passes, blocks, rest)]
-    drawn = spark.createDataFrame(
-        [(shard, s, first, count, blocks[s], quotas[s],
-          rest[s] % block_words or block_words)
-         for shard, s, first, count in draw_shards(quotas, shard_blocks, seed)],
-        "shard int, number int, first bigint, count bigint, blocks bigint, quota bigint, "
-        "last_words bigint")
+    groups: dict[int, tuple[list, list, list]] = {}
+    for group, source, first_block, count in draw_shards(quotas, shard_blocks * GROUP_SHARDS, seed):
+        for values, value in zip(groups.setdefault(group, ([], [], [])), (source, first_block, count)):
+            values.append(value)
+    shards = spark.createDataFrame(
+        [(g, *lists) for g, lists in groups.items()],
+        "group bigint, sources array<int>, firsts array<bigint>, counts array<bigint>")
+    quota_of = spark.createDataFrame(
+        [(i, blocks[i], quotas[i], rest[i] % block_words or block_words) for i in range(len(sources))],
+        "number int, blocks bigint, quota bigint, last_words bigint")
+    drawn = shards.repartition(len(groups) or 1, "group").mapInArrow(
+        lambda batches: draws_of_groups(batches, shard_blocks, seed),
+        "shard bigint, number int, first bigint, count bigint").join(quota_of, "number")
 
     def taken_block(slot: pa.Array, size: pa.Array, source: pa.Array) -> pa.Array:
         k, n, s = (a.to_numpy(zero_copy_only=False).astype(np.int64) for a in (slot, size, source))
         key = (s * 1_000_003 + k // n) * 1_000_033 + seed
         return pa.array(permute(k % n, n, key))
 
-    slots = (drawn.repartition(F.col("shard"), F.col("number"))
-             .select("*", F.explode(F.sequence("first", F.expr("first + count - 1"))).alias("slot"))
+    # A shard may take many blocks of one source, so its slots are dealt in stretches.
+    stretch = F.explode(F.sequence("first", F.expr("first + count - 1"), F.lit(TASK_SLOTS // 16)))
+    end = F.least(F.col("from") + TASK_SLOTS // 16, F.col("first") + F.col("count")) - 1
+    slots = (drawn.select("*", stretch.alias("from"))
+             .repartition(1 + sum(quotas) // TASK_SLOTS, "shard", "number", "from")
+             .select("*", F.explode(F.sequence("from", end)).alias("slot"))
              .select("shard", "number", "slot",
                      F.arrow_udf(taken_block, "bigint")("slot", "blocks", "number").alias("block"),
                      F.when(F.col("slot") == F.col("quota") - 1, F.col("last_words"))
                      .otherwise(F.lit(block_words)).alias("room")))
     # Slots come from few rows, which would pass for a table small enough to broadcast.
     spans = packed.join(slots.hint("merge"), ["number", "block"]).select(
-        "shard", "slot", "doc_id", "first_word",
+        "shard", "number", "slot", "offset", "doc_id", "first_word",
         F.least("words", F.col("room") - F.col("offset")).alias("words")).where("words > 0")
     return sized.select("doc_id", "size", "source_size", "target"), spans
 
@@ -186,7 +212,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def mixed_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The mixed documents: ``docs`` with one row, and the text taken, per span.
 
-    ``docs`` needs columns ``doc_id`` and ``text``; its other columns are repeated.
+    Rows come out shard by shard and block by block, the spans of a block in their order, so
+    what is written is the mix as a reader should see it. ``docs`` needs columns ``doc_id``
+    (unique) and ``text``; its other columns are repeated.
     """
     def cut(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         found = []
@@ -201,7 +229,11 @@ def mixed_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return pa.array(found, pa.list_(pa.string()))
 
     taken = spans.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("shard", "slot", "first_word", "words"))).alias("_spans"))
+        F.sort_array(F.collect_list(F.struct("shard", "slot", "offset", "number", "first_word", "words")))
+        .alias("_spans"))
     pieces = F.arrow_udf(cut, "array<string>")("text", "_spans")
-    return (with_package(docs).join(taken, "doc_id").withColumn("text", F.explode(pieces))
-            .select(*docs.columns))
+    place = ["_span.shard", "_span.number", "_span.slot", "_span.offset"]
+    return (with_package(docs).join(taken, "doc_id")
+            .withColumn("_texts", pieces).withColumn("_piece", F.explode(F.arrays_zip("_texts", "_spans")))
+            .withColumns({"text": F.col("_piece._texts"), "_span": F.col("_piece._spans")})
+            .repartitionByRange(*place).sortWithinPartitions(*place).select(*docs.columns))
