@@ -1,6 +1,7 @@
 """Turn raw documents into tokens: filter, de-duplicate, mix sources and encode.
 
-Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame. ``run`` writes every
+Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame; an empty one gives an empty
+one. Document ids must be unique. ``run`` writes every
 stage's result as Parquet below the shared folder and reads it back for the next stage.
 """
 
@@ -17,14 +18,17 @@ from eventide.sources.tables import read_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules; the line labeller learns from labels."""
+    """Drop documents that fail the quality rules; the line labeller learns from labels.
+
+    Null and empty texts fail. Without usable labels the base rules decide alone.
+    """
     field = quality_rules.fit_line_field(docs, read_table(spark, sf_dir, "labels"))
     judged = quality_rules.with_verdict(docs, field, name="_rules")
     return judged.where("_rules.kept").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text, the one with the largest id; a null text equals an empty one."""
     kept = exact_duplicates(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
@@ -36,14 +40,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out sources to their target weights; one row per block taken."""
+    """Repeat or thin out sources to their target weights.
+
+    One row per stretch of a document in a block of 1,024 words, written block by block and in
+    order within a block. Null and empty texts have no words to take.
+    """
     _, spans = mixing.mix(docs, block_words=1024)
     mixed = mixing.mixed_texts(docs, spans)
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every mixed text."""
+    """The token ids of every mixed text; null and empty texts have none."""
     ranks = byte_pairs.SharedRanks(spark, byte_pairs.default_ranks_path())
     return docs.select("doc_id", "source", byte_pairs.encode(F.col("text"), ranks).alias("token_ids"))
 
