@@ -29,7 +29,7 @@ ALLOWED_LATENESS_SECONDS = 2
 
 def parsed_views(ad_lines: DataFrame) -> DataFrame:
     """Valid ad views, one row per message."""
-    return parse_ads(distinct_messages(ad_lines)).where("valid")
+    return distinct_messages(parse_ads(ad_lines).where("valid"))
 
 
 def lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:

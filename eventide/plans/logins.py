@@ -31,7 +31,7 @@ PARSED_COLUMNS = ["topic_partition", "msg_offset", "broker_ts", "valid", "ip", "
 
 def parsed_logins(login_lines: DataFrame) -> DataFrame:
     """Valid logins, one row per message."""
-    return parse_logins(distinct_messages(login_lines)).where("valid")
+    return distinct_messages(parse_logins(login_lines).where("valid"))
 
 
 def ip_change_alerts_of(logins: DataFrame,

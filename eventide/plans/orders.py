@@ -29,7 +29,7 @@ TIES = ["topic_partition", "msg_offset"]
 
 def parsed_orders(order_lines: DataFrame) -> DataFrame:
     """Valid order events, one row per message."""
-    return parse_orders(distinct_messages(order_lines)).where("valid")
+    return distinct_messages(parse_orders(order_lines).where("valid"))
 
 
 def creations(order_lines: DataFrame) -> DataFrame:

@@ -42,13 +42,19 @@ def typed_readings(sensor_readings: DataFrame) -> DataFrame:
 
 def with_temperature(sensor_readings: DataFrame) -> DataFrame:
     """Readings with an integer temperature and a sensor (the time is not needed)."""
-    return (typed_readings(sensor_readings)
-            .where(F.col("temp").isNotNull() & F.col("sensor_mac").isNotNull()))
+    return distinct_messages(parse_sensors(sensor_readings).where(
+        F.col("temp").isNotNull() & F.col("sensor_mac").isNotNull()))
 
 
-def valid_readings(sensor_readings: DataFrame) -> DataFrame:
-    """Readings with a sensor, an integer temperature and a reading time."""
-    return typed_readings(sensor_readings).where("valid")
+def valid_readings(sensor_readings: DataFrame, least_degrees: int | None = None) -> DataFrame:
+    """Readings with a sensor, an integer temperature and a reading time.
+
+    With ``least_degrees`` only readings that hot, filtered before anything is shuffled.
+    """
+    valid = parse_sensors(sensor_readings).where("valid")
+    if least_degrees is not None:
+        valid = valid.where(F.col("temp") >= least_degrees)
+    return distinct_messages(valid)
 
 
 def readings_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,8 +186,8 @@ def tumbling_sum(spark: SparkSession, data_dir: str, seconds: int = 5) -> DataFr
 
 
 def hot_readings(sensor_readings: DataFrame) -> DataFrame:
-    return (valid_readings(sensor_readings).where(F.col("temp") >= F.lit(HOT_DEGREES))
-            .select("sensor_mac", "device_mac", "temp", "read_time", *TIES))
+    return valid_readings(sensor_readings, HOT_DEGREES).select(
+        "sensor_mac", "device_mac", "temp", "read_time", *TIES)
 
 
 def overheat_alarm_counts_of(sensor_readings: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Topic tables are message logs as they land from a log broker: one row per delive
 message, keyed by ``(topic_partition, msg_offset)``. A consumer replay delivers a
 message again as an identical row, so ``distinct_messages`` keeps one row per key.
 It is an aggregate with a map-side partial step, so copies collapse before the
-shuffle even when one message is copied many times.
+shuffle even when one message is copied many times. No filter passes below it; as copies
+are equal in every column, jobs parse and filter first.
 """
 
 from __future__ import annotations

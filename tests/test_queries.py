@@ -91,6 +91,7 @@ CASES = [
     (streams.alert_feed_stream, streams.ALERT_FEED_SQL),
     (status_board.order_status_board_stream, status_board.STATUS_BOARD_SQL),
     (archive.topic_archive_stream, archive.LEDGER_SQL),
+    (profiles.history, profiles.HISTORY_SQL),
     (sensors.largest_rise, sensors.LARGEST_RISE_SQL),
 ]
 
