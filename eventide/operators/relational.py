@@ -66,19 +66,3 @@ def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str],
               how: str = "inner") -> DataFrame:
     """Inner, left, right or full equi-join; skewed keys are split by adaptive execution."""
     return left.join(right, on=list(on), how=how)
-
-
-def distinct_rows(df: DataFrame, keys: Sequence[str] | None = None,
-                  order: Sequence[str | Column] | None = None) -> DataFrame:
-    """Distinct rows; on ``keys`` the survivor is the first row in ``order``."""
-    if not keys:
-        return df.distinct()
-    cols = [c for c in df.columns if c not in keys]
-    return earliest_by(df, keys, order or [F.lit(0)], cols).select(*df.columns)
-
-
-def group_aggregate(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Sum, minimum and maximum of ``value`` per key (global when no keys)."""
-    aggs = [F.sum(value).alias(f"{value}_sum"), F.min(value).alias(f"{value}_min"),
-            F.max(value).alias(f"{value}_max")]
-    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)

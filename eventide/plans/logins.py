@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parse import bucket_of, utc_day
-from eventide.functions.records import TOPIC_KEY, parse_logins
+from eventide.functions.records import parse_logins
 from eventide.operators import patterns, scans
 from eventide.session import run_dir, use_utc
 from eventide.sinks.files import write_routed

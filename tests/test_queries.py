@@ -92,6 +92,7 @@ CASES = [
     (status_board.order_status_board_stream, status_board.STATUS_BOARD_SQL),
     (archive.topic_archive_stream, archive.LEDGER_SQL),
     (profiles.history, profiles.HISTORY_SQL),
+    (logs.error_groups, logs.ERROR_GROUPS_SQL),
     (sensors.largest_rise, sensors.LARGEST_RISE_SQL),
 ]
 
