@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import parse as P
-from eventide.functions.records import ARRIVAL_ORDER, parse_items
+from eventide.functions.records import ARRIVAL_ORDER, parse_items, parse_orders
 from eventide.operators.relational import earliest_by, equi_join, latest_by, lookup
 from eventide.plans.orders import (CREATION_OUTCOMES_SQL, ORDERS_PARSED_SQL, creations,
                                    parsed_orders, payment_matches_of)
@@ -93,6 +93,21 @@ def item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("amount").alias("amount_max")))
 
 
+def numbered_items(order_item_lines: DataFrame) -> DataFrame:
+    """Valid items, one per item number: an item sent again counts as first received."""
+    items = parse_items(order_item_lines).where("valid").withColumn(
+        "item_no", P.trimmed(P.fields("value"), 0))
+    return earliest_by(items, ["item_no"], ARRIVAL_ORDER,
+                       ["order_id", "product_id", "qty", "amount"])
+
+
+def with_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Items with the ``category`` of their product, or a default text."""
+    dim = latest_products(products).withColumn("category", P.trimmed(P.fields("line"), 2))
+    return lookup(items, F.col("product_id"), dim, "product_id", "category", "category",
+                  NO_PRODUCT_TEXT)
+
+
 def category_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and product category: orders, items, units and revenue of paid orders.
 
@@ -100,21 +115,43 @@ def category_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     an order is that of its earliest payment.
     """
     use_utc(spark)
-    items = parse_items(read_table(spark, data_dir, "order_item_lines")).where("valid").withColumn(
-        "item_no", P.trimmed(P.fields("value"), 0))
-    sold = earliest_by(items, ["item_no"], ARRIVAL_ORDER,
-                       ["order_id", "product_id", "qty", "amount"])
+    sold = numbered_items(read_table(spark, data_dir, "order_item_lines"))
     paid = (payment_matches_of(read_table(spark, data_dir, "order_lines")).groupBy("order_id")
             .agg(P.utc_day(F.min("paid_time")).alias("day")))
-    dim = latest_products(read_table(spark, data_dir, "products")).withColumn(
-        "category", P.trimmed(P.fields("line"), 2))
-    named = lookup(equi_join(sold, paid, ["order_id"]), F.col("product_id"), dim, "product_id",
-                   "category", "category", NO_PRODUCT_TEXT)
+    named = with_category(equi_join(sold, paid, ["order_id"]),
+                          read_table(spark, data_dir, "products"))
     return named.groupBy("day", "category").agg(
         F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("items"),
         F.sum(F.col("qty").cast("bigint")).alias("units"), F.sum("amount").alias("revenue"))
 
 
+def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per order: creation, payment, last status and price, items, categories.
+
+    An order is known from its messages, its items or both. Messages and items are reduced
+    to one row per order, partly before they are shuffled, and only then joined.
+    """
+    use_utc(spark)
+    lines = read_table(spark, data_dir, "order_lines")
+    arrival = F.struct(*ARRIVAL_ORDER)
+    # Copies of a message change neither a minimum nor a last value, so they may stay.
+    messages = parse_orders(lines).where("valid").groupBy("order_id").agg(
+        F.min(F.when(F.col("status") == "1", F.col("event_time"))).alias("created_time"),
+        F.max_by("status", arrival).alias("status"),
+        F.max_by("price", F.when(F.col("price").isNotNull(), arrival)).alias("price"))
+    paid = payment_matches_of(lines).groupBy("order_id").agg(F.min("paid_time").alias("paid_time"))
+    items = numbered_items(read_table(spark, data_dir, "order_item_lines")).where("order_id <> ''")
+    bought = with_category(items, read_table(spark, data_dir, "products")).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum(F.col("qty").cast("bigint")).alias("units"),
+        F.sum("amount").alias("item_amount"),
+        F.array_sort(F.collect_set("category")).alias("categories"))
+    facts = equi_join(equi_join(messages, paid, ["order_id"], "left"), bought, ["order_id"], "full")
+    none = {"items": "0L", "units": "0L", "item_amount": "CAST(0 AS DECIMAL(28, 2))",
+            "categories": "CAST(array() AS ARRAY<STRING>)"}
+    return facts.select("order_id", "created_time", "paid_time", "status", "price",
+                        *[F.coalesce(c, F.expr(empty)).alias(c) for c, empty in none.items()])
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 PRODUCTS_LATEST_SQL = """
 SELECT product_id, arg_max(line, loaded_seq) AS line, max(loaded_seq) AS loaded_seq
@@ -168,20 +205,45 @@ SELECT coalesce(l.order_id, r.order_id) AS order_id, l.items, r.creations, r.pay
 FROM l FULL JOIN r ON l.order_id = r.order_id
 """
 
-CATEGORY_SALES_DAILY_SQL = CREATION_OUTCOMES_SQL + ", " + ITEMS_CTES + """,
+SOLD_ITEMS_SQL = CREATION_OUTCOMES_SQL + ", " + ITEMS_CTES + """,
 numbered AS (
   SELECT i.*, trim(string_split(m.value, ',')[1]) AS item_no, m.broker_ts
   FROM items i JOIN imsg m USING (topic_partition, msg_offset)),
 sold AS (
   SELECT DISTINCT ON (item_no) * FROM numbered
   ORDER BY item_no, broker_ts, topic_partition, msg_offset),
-paid AS (
-  SELECT order_id, CAST(min(paid_time) AS DATE) AS day FROM outcome WHERE matched GROUP BY 1),
+paid AS (SELECT order_id, min(paid_time) AS paid_time FROM outcome WHERE matched GROUP BY 1),
 dim AS (
   SELECT product_id, trim(string_split(arg_max(line, loaded_seq), ',')[3]) AS category
   FROM products GROUP BY 1)
-SELECT day, coalesce(category, '暂时没有值') AS category, count(DISTINCT order_id) AS orders,
-       count(*) AS items, sum(qty) AS units, CAST(sum(amount) AS DECIMAL(28,2)) AS revenue
+"""
+
+CATEGORY_SALES_DAILY_SQL = SOLD_ITEMS_SQL + """
+SELECT CAST(paid_time AS DATE) AS day, coalesce(category, '暂时没有值') AS category,
+       count(DISTINCT order_id) AS orders, count(*) AS items, sum(qty) AS units,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS revenue
 FROM sold JOIN paid USING (order_id) LEFT JOIN dim USING (product_id)
 GROUP BY 1, 2
 """
+
+ORDER_FACTS_SQL = SOLD_ITEMS_SQL + """,
+ids AS (SELECT order_id FROM orders UNION SELECT order_id FROM sold WHERE order_id <> ''),
+bought AS (
+  SELECT order_id, count(*) AS items, sum(qty) AS units, sum(amount) AS item_amount,
+         list_sort(list(DISTINCT coalesce(category, '暂时没有值'))) AS categories
+  FROM sold LEFT JOIN dim USING (product_id) GROUP BY 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id
+                               ORDER BY broker_ts, topic_partition, msg_offset) AS n FROM orders)
+SELECT order_id,
+       (SELECT min(event_time) FROM orders o WHERE o.order_id = ids.order_id AND status = '1')
+         AS created_time,
+       paid_time,
+       (SELECT max_by(status, n) FROM ranked r WHERE r.order_id = ids.order_id) AS status,
+       (SELECT max_by(price, n) FROM ranked r WHERE r.order_id = ids.order_id
+          AND price IS NOT NULL) AS price,
+       coalesce(items, 0) AS items, coalesce(units, 0) AS units,
+       CAST(coalesce(item_amount, 0) AS DECIMAL(28,2)) AS item_amount,
+       coalesce(categories, []) AS categories
+FROM ids LEFT JOIN paid USING (order_id) LEFT JOIN bought USING (order_id)
+"""

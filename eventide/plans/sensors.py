@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.parse import bucket_of, utc_day
@@ -222,6 +222,51 @@ def overheat_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("third.msg_offset").alias("third_offset"))
 
 
+def overheat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping overheat alarms of a sensor merged into incidents of any length.
+
+    No alarm is listed. Two neighbouring hot readings lie in a common alarm exactly if they and
+    the reading before or after them span less than three minutes, so an incident is a run of
+    such neighbours. Runs are found in time buckets, with the readings near a bucket's ends
+    copied into it, and joined over the buckets of a sensor; there are at most a few runs per
+    three minutes, however many readings a sensor has.
+    """
+    use_utc(spark)
+    hot = hot_readings(read_table(spark, data_dir, "sensor_readings")).select(
+        "sensor_mac", "temp", "read_time", F.unix_seconds("read_time").alias("at"), *TIES)
+    width, within = SCAN_BUCKET_SECONDS, OVERHEAT_WITHIN_SECONDS
+    copied = hot.select("*", F.explode(F.expr(
+        f"sequence(floor((at - {within}) / {width}), floor((at + {within}) / {width}))")).alias("bucket"))
+    in_bucket = Window.partitionBy("sensor_mac", "bucket")
+    by_order = in_bucket.orderBy("at", *TIES)
+    too_old = in_bucket.orderBy("at").rangeBetween(Window.unboundedPreceding, -within)
+
+    def near(first: int, last: int) -> Column:
+        span = F.lead("at", last).over(by_order) - F.lag("at", -first).over(by_order)
+        return F.coalesce(span < within, F.lit(False))
+
+    earlier = F.row_number().over(by_order) - 1 - F.count(F.lit(1)).over(too_old)
+    placed = copied.select(
+        "*", earlier.cast("bigint").alias("earlier"), (near(-2, 0) | near(-1, 1)).alias("goes_on"),
+        (near(-1, 1) | near(0, 2)).alias("followed"))
+    own = placed.where(f"bucket = floor(at / {width}) AND (goes_on OR followed)")
+    runs = (own.withColumn("run", F.count_if(~F.col("goes_on")).over(by_order))
+            .groupBy("sensor_mac", "bucket", "run")
+            .agg(F.min("read_time").alias("start_time"), F.max("read_time").alias("end_time"),
+                 F.sum(F.expr("earlier * (earlier - 1) div 2")).alias("alarms"),
+                 F.count(F.lit(1)).alias("hot_readings"),
+                 F.max(F.struct("temp", (-F.col("at")).alias("before"))).alias("peak")))
+    across = Window.partitionBy("sensor_mac").orderBy("bucket", "run")
+    incident = F.count_if(F.col("run") > 0).over(across)
+    return (runs.withColumn("incident", incident).groupBy("sensor_mac", "incident")
+            .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+                 F.sum("alarms").alias("alarms"), F.sum("hot_readings").alias("hot_readings"),
+                 F.max("peak").alias("peak"))
+            .select("sensor_mac", "start_time", "end_time", "alarms", "hot_readings",
+                    F.col("peak.temp").alias("temp_max"),
+                    F.timestamp_seconds(-F.col("peak.before")).alias("peak_time")))
+
+
 def device_overheat_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gateway and UTC day: overheat alarms and the sensors that raised them."""
     use_utc(spark)
@@ -441,6 +486,30 @@ JOIN hot a ON a.sensor_mac = c.sensor_mac
 WHERE epoch_us(c.read_time) - epoch_us(a.read_time) < 180000000
 """
 
+OVERHEAT_INCIDENTS_SQL = HOT_SQL + """,
+alarms AS (
+  SELECT c.sensor_mac, a.read_time AS begins, c.read_time AS ends,
+         [(x.read_time, x.topic_partition, x.msg_offset, x.temp) FOR x IN [a, b, c]] AS readings
+  FROM hot c JOIN hot b ON b.sensor_mac = c.sensor_mac
+   AND (b.read_time, b.topic_partition, b.msg_offset) < (c.read_time, c.topic_partition, c.msg_offset)
+   AND epoch_us(c.read_time) - epoch_us(b.read_time) < 180000000
+  JOIN hot a ON a.sensor_mac = c.sensor_mac
+   AND (a.read_time, a.topic_partition, a.msg_offset) < (b.read_time, b.topic_partition, b.msg_offset)
+   AND epoch_us(c.read_time) - epoch_us(a.read_time) < 180000000),
+flagged AS (
+  SELECT *, coalesce(begins > max(ends) OVER (PARTITION BY sensor_mac ORDER BY begins, ends
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens FROM alarms),
+numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY sensor_mac ORDER BY begins, ends
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS incident FROM flagged),
+spans AS (SELECT sensor_mac, incident, min(begins) AS start_time, max(ends) AS end_time,
+                 count(*) AS alarms FROM numbered GROUP BY 1, 2),
+members AS (SELECT DISTINCT sensor_mac, incident, unnest(readings) AS r FROM numbered)
+SELECT sensor_mac, start_time, end_time, any_value(alarms) AS alarms, count(*) AS hot_readings,
+       max(r[4]) AS temp_max, arg_min(r[1], (-r[4], r[1])) AS peak_time
+FROM spans JOIN members USING (sensor_mac, incident) GROUP BY 1, 2, 3
+"""
+
 DEVICE_OVERHEAT_DAILY_SQL = HOT_SQL + """
 SELECT device_mac, CAST(read_time AS DATE) AS day, sum(m * (m - 1) // 2) AS alarms,
        count(DISTINCT sensor_mac) AS sensors

@@ -11,7 +11,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import ads, catalog, logins, logs, members, orders, profiles, sensors, topics
+from eventide.plans import (ads, baskets, catalog, logins, logs, members, orders, profiles, sensors,
+                            topics)
 from eventide.streaming import jobs as streams
 from eventide.streaming import archive, status_board
 from tests.compare import diff, duck
@@ -94,6 +95,9 @@ CASES = [
     (profiles.history, profiles.HISTORY_SQL),
     (logs.error_groups, logs.ERROR_GROUPS_SQL),
     (sensors.largest_rise, sensors.LARGEST_RISE_SQL),
+    (sensors.overheat_incidents, sensors.OVERHEAT_INCIDENTS_SQL),
+    (catalog.order_facts, catalog.ORDER_FACTS_SQL),
+    (baskets.bought_together, baskets.BOUGHT_TOGETHER_SQL),
 ]
 
 SCALES = os.environ.get("TEST_SCALES", "sf0.01,odd").split(",")
