@@ -5,7 +5,7 @@ line has a few measured features; a second set of weights scores each change bet
 content and boilerplate from one line to the next. Viterbi decoding finds the best
 labels of all lines together, and a document stays when enough of its words are in
 content lines. Weights are learned from documents with a known verdict, whose lines all
-take the verdict of the document.
+take the verdict of the document, and from good and bad stretches joined into one page.
 """
 
 from __future__ import annotations
@@ -86,6 +86,28 @@ def drawn_stretches(features: np.ndarray, most: int = STRETCHES) -> np.ndarray:
     return np.concatenate([features[at:at + STRETCH] for at in starts])
 
 
+def training_chains(texts: list[np.ndarray], labels: list[int]
+                    ) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """Stretches of lines with a label for each line, and their kind.
+
+    Kinds 0 and 1 are stretches of one text with its label. Kind 2 joins half a stretch of a
+    good text and half a stretch of a bad one, in turns either first, so that changes between
+    the labels are seen too. Without both labels there are no chains.
+    """
+    parts: list[list[np.ndarray]] = [[], []]
+    for x, y in zip(texts, labels):
+        parts[y] += [x[i:i + STRETCH] for i in range(0, len(x), STRETCH)]
+    if not all(parts):
+        return []
+    chains = [(x, np.full(len(x), y), y) for y in (0, 1) for x in parts[y]]
+    for k in range(max(map(len, parts))):
+        halves = [(own[k % len(own)][:STRETCH // 2], y) for y, own in enumerate(parts)]
+        halves = halves[::-1] if k % 2 else halves
+        chains.append((np.concatenate([x for x, _ in halves]),
+                       np.concatenate([np.full(len(x), y) for x, y in halves]), 2))
+    return chains
+
+
 class LineField:
     """A linear-chain field over two labels, 0 for boilerplate and 1 for content.
 
@@ -116,23 +138,25 @@ class LineField:
 
     def fit(self, texts: list[np.ndarray], labels: list[int], steps: int = 100,
             rate: float = 0.2, decay: float = 1e-3) -> LineField:
-        """Maximise the likelihood of texts whose lines all have the text's label.
+        """Maximise the likelihood of the :func:`training_chains` of texts with known labels.
 
-        Long texts are cut into stretches of lines. Rare labels count as much as frequent
-        ones. Gradients come from the forward and backward sums over all texts at once.
+        Each kind of chain counts as much as the others, however rare it is. Gradients come
+        from the forward and backward sums over all chains at once.
         """
-        known = [(x[i:i + STRETCH], y) for x, y in zip(texts, labels)
-                 for i in range(0, len(x), STRETCH)]
-        if len({y for _, y in known}) < 2:
+        known = training_chains(texts, labels)
+        if not known:
             return self
-        length = max(len(x) for x, _ in known)
+        length = max(len(x) for x, _, _ in known)
         rows = np.zeros((len(known), length, FEATURES))
         there = np.zeros((len(known), length))
-        for i, (x, _) in enumerate(known):
-            rows[i, :len(x)], there[i, :len(x)] = x, 1
-        truth = np.array([y for _, y in known])
-        share = np.bincount(truth, minlength=2)
-        worth = (1 / (2 * share))[truth] / there.sum(axis=1)
+        truth = np.zeros((len(known), length), dtype=int)
+        for i, (x, y, _) in enumerate(known):
+            rows[i, :len(x)], truth[i, :len(x)], there[i, :len(x)] = x, y, 1
+        kind = np.array([k for _, _, k in known])
+        share = np.bincount(kind, minlength=3)
+        worth = (1 / (3 * share))[kind] / there.sum(axis=1)
+        actual = np.zeros((2, 2))
+        np.add.at(actual, (truth[:, :-1], truth[:, 1:]), worth[:, None] * there[:, 1:])
         gains = np.zeros(FEATURES + 4), np.zeros(FEATURES + 4)
         values = np.zeros(FEATURES + 4)
         for step in range(1, steps + 1):
@@ -147,11 +171,9 @@ class LineField:
                 behind[:, t] = np.where(there[:, t + 1, None] > 0, new, 0)
             total = np.logaddexp.reduce(ahead[:, -1], axis=1)
             on = np.exp(ahead[:, :, 1] + behind[:, :, 1] - total[:, None])
-            slope = np.einsum("it,itf->f", (truth[:, None] - on) * there * worth[:, None], rows)
+            slope = np.einsum("it,itf->f", (truth - on) * there * worth[:, None], rows)
             pair = np.exp(ahead[:, :-1, :, None] + changes + (score + behind)[:, 1:, None, :]
                           - total[:, None, None, None]) * there[:, 1:, None, None]
-            actual = np.zeros((2, 2))
-            np.add.at(actual, (truth, truth), worth * (there.sum(axis=1) - 1))
             turn = actual - np.einsum("itab,i->ab", pair, worth)
             gain = np.concatenate([slope, turn.ravel()]) - decay * values
             gains = 0.9 * gains[0] + 0.1 * gain, 0.99 * gains[1] + 0.01 * gain ** 2

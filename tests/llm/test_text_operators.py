@@ -290,3 +290,30 @@ def test_pages_of_unclosed_tags_take_linear_time(piece):
         begin = time.process_time()
         assert len(derive_records(record + end)) == 2
         assert time.process_time() - begin < 2
+
+
+def test_content_share_of_pages_half_of_boilerplate():
+    """Made-up pages: prose lines and menu lines, learned apart and judged together."""
+    rng = random.Random(3)
+    names = ["river", "market", "window", "letter", "summer", "garden", "engine", "winter"]
+
+    def prose():
+        return " ".join(rng.choices(names, k=rng.randint(9, 16))).capitalize() + "."
+
+    def menu():
+        return " | ".join(rng.choices(["HOME", "LOGIN", "CART 2", "$ SALE!!", "MORE >"], k=rng.randint(2, 5)))
+
+    def lines(*kinds):
+        return "\n".join(kind() for kind in kinds).encode()
+
+    texts = [lines(*[kind] * rng.randint(3, 40)) for kind in [prose, menu] * 30]
+    field = quality_rules.LineField().fit(
+        [quality_rules.line_features(t.split(b"\n"))[0] for t in texts], [1, 0] * 30)
+    off = []
+    for turn in range(40):
+        good, bad = lines(*[prose] * rng.randint(4, 12)), lines(*[menu] * rng.randint(8, 24))
+        page = b"\n".join([good, bad] if turn % 2 else [bad, good])
+        share = len(good.split()) / len(page.split())
+        off.append(abs(quality_rules.text_stats(page, field)[5] - share))
+    assert sum(off) / len(off) < 0.1
+    assert quality_rules.LineField().fit([], []).decode(np.zeros((2, quality_rules.FEATURES))) == [1, 1]
