@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventide.operators.relational import broadcast_if_bounded, equi_join
 from eventide.plans.catalog import SOLD_ITEMS_SQL, numbered_items
 from eventide.plans.orders import payment_matches_of
-from eventide.session import use_utc
+from eventide.session import run_dir, use_utc
 from eventide.sources.tables import read_table
 
 #: Products of an order up to which its pairs are listed.
@@ -100,12 +100,17 @@ def best_partners(baskets: DataFrame, listed_products: int = LISTED_PRODUCTS,
 
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product, the ten others most often bought in the same paid orders."""
+    """For each product, the ten others most often bought in the same paid orders.
+
+    The products of each order are written once, as several steps start from them.
+    """
     use_utc(spark)
     items = numbered_items(read_table(spark, data_dir, "order_item_lines")).where("product_id <> ''")
     paid = payment_matches_of(read_table(spark, data_dir, "order_lines")).select("order_id")
-    return best_partners(items.join(paid, "order_id", "left_semi")
-                         .select("order_id", "product_id").distinct())
+    path = f"{run_dir(spark, 'products_bought_together')}/baskets"
+    (items.join(paid, "order_id", "left_semi").select("order_id", "product_id").distinct()
+     .write.parquet(path))
+    return best_partners(spark.read.parquet(path))
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
