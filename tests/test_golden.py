@@ -215,6 +215,16 @@ def test_sliding_counts_match_brute_force(spark):
     assert norm == expect
 
 
+def test_sliding_counts_take_little_space_when_written(spark, tmp_path):
+    lines = spark.range(150).select((F.col("id") * 7919).alias("t"))
+    words = lines.select("t", F.explode(F.transform(F.sequence(F.lit(1), F.lit(20)),
+                                                    lambda i: F.concat(F.lit("w"), i))).alias("word"))
+    sliding_counts(words, "word", "t", 1000, 1).write.parquet(str(tmp_path / "counts"))
+    assert spark.read.parquet(str(tmp_path / "counts")).count() == 150 * 20 * 1000
+    size = sum(f.stat().st_size for f in (tmp_path / "counts").glob("*.parquet"))
+    assert size < 2 * 150 * 20 * 1000
+
+
 def test_bucket_of_is_epoch_aligned(spark):
     df = spark.createDataFrame([(at(0),), (at(599),), (at(600),)], "t timestamp")
     b = [r[0] for r in df.select(bucket_of("t", 600)).collect()]
