@@ -19,6 +19,7 @@ from eventide.operators import patterns, scans
 from eventide.operators.folds import fold_groups
 from eventide.operators.layout import bucket_layout, range_layout, rebalance
 from eventide.operators.relational import earliest_by
+from eventide.operators.windows import sliding_maxima
 from eventide.session import run_dir, use_utc
 from eventide.sinks.files import write_routed
 from eventide.sources.tables import distinct_messages, read_table
@@ -360,18 +361,12 @@ def connect_logs_and_temperatures(spark: SparkSession, data_dir: str) -> DataFra
 def sliding_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the highest temperature in 1-minute windows sliding by 10 seconds.
 
-    Readings are reduced to one maximum per 10 seconds first, so only those are copied
-    into the six windows they lie in. Repeated messages cannot change a maximum.
+    Repeated messages cannot change a maximum.
     """
     use_utc(spark)
     v = parse_sensors(read_table(spark, data_dir, "sensor_readings")).where("valid")
-    panes = v.groupBy("sensor_mac", F.window("read_time", "10 seconds").start.alias("pane")).agg(
-        F.max("temp").alias("temp"))
-    starts = F.expr("sequence(pane - interval 50 seconds, pane, interval 10 seconds)")
-    return (panes.select("sensor_mac", F.explode(starts).alias("window_start"), "temp")
-            .groupBy("sensor_mac", "window_start").agg(F.max("temp").alias("temp_max"))
-            .select("sensor_mac", "window_start",
-                    F.expr("window_start + interval 60 seconds").alias("window_end"), "temp_max"))
+    readings = v.select("sensor_mac", F.unix_seconds("read_time").alias("read_s"), "temp")
+    return sliding_maxima(readings, "sensor_mac", "read_s", "temp", 60, 10, "temp_max")
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests.

@@ -10,7 +10,7 @@ from eventide.functions.parse import bucket_of, fields_dropping_trailing
 from eventide.functions.records import parse_members
 from eventide.operators import lateness, patterns, scans
 from eventide.operators.relational import latest_by, lookup
-from eventide.operators.windows import sliding_counts
+from eventide.operators.windows import sliding_counts, sliding_maxima
 from eventide.sinks.files import delimited_line
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -225,6 +225,24 @@ def test_sliding_counts_take_little_space_when_written(spark, tmp_path):
     assert size < 2 * 150 * 20 * 1000
 
 
+def test_sliding_maxima_match_brute_force_without_grouping_windows(spark, capsys):
+    import random
+
+    rng = random.Random(3)
+    rows = [(rng.choice("xyz"), rng.randrange(-300, 300) + rng.choice([0, 10_000, 20_000]), rng.randrange(99))
+            for _ in range(200)]
+    found = sliding_maxima(spark.createDataFrame(rows, "k string, t long, v int"), "k", "t", "v", 60, 10, "top")
+    want = {}
+    for k, t, v in rows:
+        for start in range(t // 10 * 10 - 50, t // 10 * 10 + 1, 10):
+            want[k, start] = max(v, want.get((k, start), v))
+    got = found.selectExpr("k", "unix_seconds(window_start)", "unix_seconds(window_end)", "top").collect()
+    assert sorted(map(tuple, got)) == sorted((k, s, s + 60, v) for (k, s), v in want.items())
+    found.explain()
+    # The partial and the final maximum of the panes; a grouping of all windows would fill the memory.
+    assert capsys.readouterr().out.count("HashAggregate(") == 2
+
+
 def test_bucket_of_is_epoch_aligned(spark):
     df = spark.createDataFrame([(at(0),), (at(599),), (at(600),)], "t timestamp")
     b = [r[0] for r in df.select(bucket_of("t", 600)).collect()]
