@@ -1,53 +1,66 @@
-"""A live board of order statuses on top of a change log kept in Spark's state store.
+"""A live board of order statuses on top of a change log.
 
-The state of an order is the list of its messages. New messages are put in their places by
-arrival at the broker, and the log gets what this changes: moves that are new with weight 1,
-moves that no longer stand with weight -1. Messages may land in any order and repeatedly.
-An order's messages pass through one task at a time, as an order has only a few of them.
+Spark's state store keeps the messages of every order as an aggregate, each with the time of
+the batch that brought it. For every order with new messages the log gets what these change:
+moves that are new with weight 1, moves that no longer stand with weight -1. Messages may
+land in any order and repeatedly. All of this is column work; no order costs a call of its own.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.functions.records import TOPIC_KEY, parse_orders
+from eventide.functions.records import ARRIVAL_ORDER, parse_orders
 from eventide.plans.orders import ORDERS_PARSED_SQL
-from eventide.session import run_dir, ship_package, use_utc
+from eventide.session import run_dir, use_utc
+from eventide.sinks.stores import path_exists
 from eventide.streaming import landed
 
-MESSAGES = "arrived array<bigint>, part array<bigint>, place array<bigint>, status array<string>"
-CHANGES = "order_id string, moved_us bigint, status string, is_add boolean, weight bigint"
+CHANGES = "order_id string, moved_us bigint, status string, is_add boolean, weight int"
+WRITES = "batch bigint, attempt string"
 
 
-def moves(messages: Iterable[tuple[int, int, int, str]]) -> Counter:
-    """The moves of one order, its messages given in any order: time, status, and whether the
-    order takes the status on or leaves it."""
-    found, old = [], None
-    for arrived, _, _, status in sorted(messages):
-        if status != old:
-            found += [(arrived, old, False)] * (old is not None) + [(arrived, status, True)]
-            old = status
-    return Counter(found)
+def moves(messages: Column) -> Column:
+    """The moves of one order, its messages given in order: the message's place, the status, and
+    whether the order takes the status on or leaves it."""
+    def place(m: Column) -> list[Column]:
+        return [m[c].alias(c) for c in ARRIVAL_ORDER]
 
+    moved = F.filter(messages, lambda m, i: ~m["status"].eqNullSafe(F.get(messages, i - 1)["status"]))
+    taken = F.transform(moved, lambda m: F.struct(
+        *place(m), m["status"].alias("status"), F.lit(True).alias("is_add")))
+    left = F.transform(moved, lambda m, i: F.struct(
+        *place(m), F.get(moved, i - 1)["status"].alias("status"), F.lit(False).alias("is_add")))
+    return F.concat(taken, F.filter(left, lambda m: m["status"].isNotNull()))
 
-def log_changes(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
-                ) -> Iterator[pd.DataFrame]:
-    """What new messages of an order change in its moves."""
-    known = set(zip(*state.get)) if state.exists else set()
-    before = moves(known)
-    for batch in batches:
-        known |= set(zip(*(batch[c].tolist() for c in ("arrived", *TOPIC_KEY, "status"))))
-    state.update(tuple(list(column) for column in zip(*known)))
-    after = moves(known)
-    changes = [(key[0], *move, weight) for some, weight in ((after - before, 1), (before - after, -1))
-               for move in some.elements()]
-    yield pd.DataFrame(changes, columns=["order_id", "moved_us", "status", "is_add", "weight"])
+
+def log_changes(orders: DataFrame) -> DataFrame:
+    """What the newest messages of each order change in its moves.
+
+    ``messages`` has a struct per message and time it was ``seen``; a message that was
+    delivered again counts from the first time on.
+    """
+    def same(a: Column, b: Column) -> Column:
+        return F.struct(*[a[c] for c in ARRIVAL_ORDER]).eqNullSafe(F.struct(*[b[c] for c in ARRIVAL_ORDER]))
+
+    newest = F.array_max(F.transform("messages", lambda m: m["seen"]))
+    ordered = orders.select("order_id", newest.alias("newest"), F.array_sort("messages").alias("messages"))
+    known = ordered.withColumn("messages", F.filter(
+        "messages", lambda m, i: (i == 0) | ~same(m, F.get("messages", i - 1))))
+    judged = known.select(
+        "order_id", moves(F.col("messages")).alias("after"),
+        moves(F.filter("messages", lambda m: m["seen"] < F.col("newest"))).alias("before"))
+
+    def weighed(some: str, less: str, weight: int) -> Column:
+        return F.transform(F.array_except(some, less), lambda m: F.struct(
+            F.unix_micros(m["broker_ts"]).alias("moved_us"), m["status"].alias("status"),
+            m["is_add"].alias("is_add"), F.lit(weight).alias("weight")))
+
+    changes = F.concat(weighed("after", "before", 1), weighed("before", "after", -1))
+    return judged.select("order_id", F.inline(changes))
 
 
 def board_of(log: DataFrame) -> DataFrame:
@@ -66,16 +79,28 @@ def order_status_board_stream(spark: SparkSession, data_dir: str, base: str | No
                               ) -> DataFrame:
     """Orders that moved into and out of each status by hour, and those standing in it."""
     use_utc(spark)
-    ship_package(spark)
     base = base or run_dir(spark, "order_status_board_stream")
     orders = parse_orders(landed.topic_stream(spark, data_dir, "order_lines")).where("valid")
-    changes = (orders.select("order_id", F.unix_micros("broker_ts").alias("arrived"), *TOPIC_KEY, "status")
-               .groupBy("order_id").applyInPandasWithState(
-                   log_changes, CHANGES, MESSAGES, "append", GroupStateTimeout.NoTimeout))
-    (changes.writeStream.format("parquet").option("path", f"{base}/changes")
+    # Within a batch the current time is one value, also when the batch is repeated.
+    seen = orders.select("order_id", *ARRIVAL_ORDER, "status", F.current_timestamp().alias("seen"))
+    message = F.struct(*ARRIVAL_ORDER, "status", "seen")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        """Append the changes; they count once the list of writes names them."""
+        attempt = uuid.uuid4().hex
+        log_changes(batch).write.parquet(f"{base}/changes/batch={batch_id}/attempt={attempt}")
+        (batch.sparkSession.createDataFrame([(batch_id, attempt)], WRITES).coalesce(1)
+         .write.mode("append").parquet(f"{base}/writes"))
+
+    (seen.groupBy("order_id").agg(F.collect_set(message).alias("messages"))
+     .writeStream.outputMode("update").foreachBatch(write)
      .option("checkpointLocation", f"{base}/progress").trigger(availableNow=True)
      .start().awaitTermination())
-    return board_of(spark.read.schema(CHANGES).parquet(f"{base}/changes"))
+    if not path_exists(spark, f"{base}/writes"):
+        return board_of(spark.createDataFrame([], CHANGES))
+    valid = spark.read.parquet(f"{base}/writes").groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    log = spark.read.schema(f"{CHANGES}, {WRITES}").parquet(f"{base}/changes")
+    return board_of(log.join(F.broadcast(valid), ["batch", "attempt"]))
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests.

@@ -88,6 +88,24 @@ def test_status_board_is_corrected_when_messages_land_apart(spark, data_root, tm
     assert not diff(board, sf, status_board.STATUS_BOARD_SQL)
 
 
+def test_status_log_takes_back_moves_by_columns_alone(spark, capsys):
+    def message(second, status, seen):
+        return f"struct(timestamp_seconds({second}) AS broker_ts, 0 AS topic_partition, {second}L AS msg_offset, " \
+               f"'{status}' AS status, timestamp_seconds({seen}) AS seen)"
+
+    late = [message(10, "new", 1), message(30, "paid", 1), message(20, "paid", 2)]
+    again = [message(10, "new", 1), message(10, "new", 2)]
+    orders = spark.range(1).selectExpr(f"""inline(array(
+        struct('late' AS order_id, array({", ".join(late)}) AS messages),
+        struct('again' AS order_id, array({", ".join(again)}) AS messages)))""")
+    changes = status_board.log_changes(orders)
+    assert sorted(map(tuple, changes.collect())) == [
+        ("late", 20_000_000, "new", False, 1), ("late", 20_000_000, "paid", True, 1),
+        ("late", 30_000_000, "new", False, -1), ("late", 30_000_000, "paid", True, -1)]
+    changes.explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("width", [2, 7, 1000])
 def test_folds_keep_the_order_of_a_hot_key(spark, width):
     """The fold joins texts, so any change of order shows."""
