@@ -1,39 +1,113 @@
 """Collocations: phrases whose words stand together far more often than chance.
 
 Counting runs from the longest phrases down. Every word begins one window of the longest
-length, padded where its piece of text ends, and only these windows are counted. A rollup
-then sums them over their last words, which gives the counts of all shorter phrases: a
+length, padded where its piece of text ends, and only these windows are counted. Summed
+over their last words, one after another, they give the counts of all shorter phrases: a
 phrase occurs exactly where a window begins with it.
+
+Most windows occur once, and each repeats words of its neighbours. So that they take little
+more room than the text on their way to be summed, tasks count the windows of a stretch of
+text and send them in order, many to a row.
 """
 
 from __future__ import annotations
 
-import string
+import functools
+import zlib
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.common import saved
+from eventide.llm.common import saved, text_bytes, with_package
 
-PIECE_ENDS = r"[.,;:!?\n-\r]"
+#: Lower-cases A-Z and makes every end of a piece a full stop.
+PLAIN = bytes.maketrans(b",;:!?\n\v\f\r", b"." * 9)
+#: Bytes of text whose windows a task counts together.
+COUNTED_TOGETHER = 4 << 20
 #: Candidates ranked together before the last ranking of a language.
 RANKED_TOGETHER = 500_000
 
 
+def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Texts joined by language, about ``COUNTED_TOGETHER`` bytes at a time; long ones are cut between pieces."""
+    waiting, size = {}, 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+            text = text.as_py().lower().translate(PLAIN)
+            while len(text) > COUNTED_TOGETHER and (end := text.find(b".", COUNTED_TOGETHER)) >= 0:
+                yield lang, text[:end]
+                text = text[end:]
+            waiting.setdefault(lang, []).append(text)
+            size += len(text)
+            if size > COUNTED_TOGETHER:
+                yield from ((k, b".".join(v)) for k, v in waiting.items())
+                waiting, size = {}, 0
+    yield from ((k, b".".join(v)) for k, v in waiting.items())
+
+
+def counted_windows(text: bytes, longest: int) -> tuple[pa.Array, list[np.ndarray], np.ndarray]:
+    """The different words of a text, its different windows as places in them, and how often each occurs.
+
+    Place 0 holds the empty word, which pads windows.
+    """
+    found = [b".", *text.replace(b".", b" . ").split(), *[b"."] * longest]
+    found = pa.array(found, pa.binary()).dictionary_encode()
+    places = found.indices.to_numpy()
+    words = pa.concat_arrays([pa.array([b""], pa.binary()), found.dictionary[1:]])
+    begins = np.flatnonzero(places)
+    columns = [places[begins]]
+    for k in range(1, longest):
+        columns.append(np.where(columns[-1] > 0, places[begins + k], 0))
+    key, values = columns[0].astype(np.int64), len(words)
+    for column in columns[1:]:
+        if values * len(words) >= 1 << 63:
+            different, key = np.unique(key, return_inverse=True)
+            values = len(different)
+        key, values = key * len(words) + column, values * len(words)
+    _, first, counts = np.unique(key, return_index=True, return_counts=True)
+    return words, [c[first] for c in columns], counts
+
+
+def packed_windows(batches: Iterator[pa.RecordBatch], longest: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Rows of many windows each, one to a line, with their counts.
+
+    Windows with the same first two words share a part.
+    """
+    for lang, text in stretches(batches):
+        words, columns, counts = counted_windows(text, longest)
+        if not len(counts):
+            continue
+        sums = np.fromiter(map(zlib.crc32, words.to_pylist()), np.uint64, len(words))
+        part = sum(sums[c] * np.uint64(k) for c, k in zip(columns, (0x9E3779B1, 1)))
+        part = (part % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        lines = pc.binary_join_element_wise(*(words.take(pa.array(c[order])) for c in columns), b" ")
+        used, begins = np.unique(part[order], return_index=True)
+        ends = pa.array(np.append(begins, len(order)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used), pa.array([lang] * len(used), pa.string()),
+             pc.binary_join(pa.ListArray.from_arrays(ends, lines), b"\n"),
+             pa.ListArray.from_arrays(ends, pa.array(counts[order].astype(np.int64)))],
+            names=["part", "lang", "phrases", "counts"])
+
+
 def windows(docs: DataFrame, longest: int) -> DataFrame:
-    """One row per word: its language and, in ``w1`` to ``w<longest>``, the words from it on.
+    """Windows of ``longest`` words with their counts ``f`` in stretches of text, dealt out by ``part``.
 
     A window that reaches past the end of its piece is padded with empty words.
     """
-    text = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
-                         F.explode(F.split(text, PIECE_ENDS)).alias("piece"))
-    words = (pieces.select("lang", F.btrim("piece", F.lit(" \t")).alias("piece")).where("piece <> ''")
-             .select("lang", F.split("piece", "[ \t]+").alias("words")))
-    leads = [F.slice("words", k + 1, F.size("words")) for k in range(longest)]
-    names = [f"w{k + 1}" for k in range(longest)]
-    return (words.select("lang", F.inline(F.arrays_zip(*leads)).alias(*names))
-            .fillna("", names[1:]))
+    parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = with_package(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
+                                     text_bytes("text").alias("text")))
+    packed = texts.mapInArrow(functools.partial(packed_windows, longest=longest, parts=parts),
+                              "part int, lang string, phrases binary, counts array<bigint>")
+    lines = F.split(F.col("phrases").cast("string"), "\n")
+    return packed.repartition("part").select(
+        "part", "lang", F.inline(F.arrays_zip(lines, "counts")).alias("phrase", "f"))
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
@@ -41,19 +115,20 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
 
     A row without a phrase (``size`` 0) holds the number of words of its language.
     """
-    names = [f"w{k + 1}" for k in range(longest)]
-    counted = windows(docs, longest).groupBy("lang", *names).agg(F.count(F.lit(1)).alias("f"))
-    # A rare window matters only for the phrases it begins with: without its last word it
-    # is summed with others before it is sent on.
-    last = names[-1]
-    lighter = counted.withColumn(last, F.when(F.col("f") >= least, F.col(last)).otherwise(""))
-    summed = lighter.rollup("lang", *names).agg(
-        F.sum("f").alias("f"), F.grouping_id().alias("left_out")).where("lang IS NOT NULL")
-    level = F.lit(longest) - F.length(F.regexp_replace(F.bin("left_out"), "0", ""))
-    phrase = F.concat_ws(" ", *names)
-    ends = F.element_at(F.array(*names), F.greatest(level, F.lit(1)))
-    return (summed.where((level == 0) | ((F.col("f") >= least) & (ends != "")))
-            .select("lang", phrase.alias("phrase"), level.alias("size"), "f"))
+    counts = windows(docs, longest).withColumn("size", F.lit(longest))
+    keys = ["lang", "size", "phrase"]
+    for size in range(longest, 0, -1):
+        # Phrases of two words or more have all their windows in one part.
+        part = ["part"] if size > 1 else []
+        counts = counts.groupBy(*part, *keys).agg(F.sum("f").alias("f"))
+        same = F.struct("size", "phrase")
+        shorter = F.struct(F.lit(size - 1).alias("size"),
+                           F.substring_index("phrase", " ", size - 1).alias("phrase"))
+        frequent = (F.col("f") >= least) & ~F.endswith("phrase", F.lit(" "))
+        counts = counts.select(*part, "lang", "f", F.inline(
+            F.when(F.col("size") > size, F.array(same)).when(frequent, F.array(same, shorter))
+            .otherwise(F.array(shorter))))
+    return counts.groupBy(*keys).agg(F.sum("f").alias("f"))
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, absorbed_percent: int = 50,

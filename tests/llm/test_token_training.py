@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventide.llm import packed_ids, token_files
-from eventide.llm.collocations import collocations
+from eventide.llm.collocations import collocations, phrase_counts
 from eventide.llm.common import with_package
 from eventide.llm.fill_middle import fill_middle, restored
 
@@ -77,6 +78,24 @@ def test_collocations_of_an_empty_table(docs):
     assert collocations(docs.limit(0)).count() == 0
 
 
+def test_counting_phrases_takes_little_disk(spark):
+    """Nearly all windows of these texts differ, so none can be summed before they are sent on."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(30_000)]
+    texts = [" ".join(rng.choices(words, k=1000)) for _ in range(300)]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string").coalesce(1)
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f: f.stat().st_size for d in manager.localDirs() for f in Path(str(d)).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    counts = phrase_counts(docs, 3, 10)
+    assert [r.f for r in counts.collect() if r.size == 0] == [300_000]
+    written = sum(size for f, size in shuffled().items() if f not in before)
+    assert 0 < written < 5 * sum(map(len, texts))
+
+
 def test_middles_are_cut_as_drawn_and_come_back(docs, rows):
     moved = docs.select("doc_id", fill_middle(F.col("text"), F.col("doc_id")).alias("m")).select(
         "doc_id", "m.*", restored(F.col("m.output"), F.col("m.form")).alias("back"))
